@@ -136,6 +136,20 @@ def top_genes_per_group(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     return genes.top_genes_per_group(g, k).select("tumor_group", "gene", "n", "rank")
 
 
+def gene_tissue_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Gene counts per tumour group rolled up to tissues.
+
+    A group's tissue comes from the ICD-10 block of its tumour type's code;
+    groups whose code falls in no neoplasm block are ``UNKNOWN``.
+    """
+    from ..functions.icd10 import icd10_tissue
+    rows = genes.tumor_groups(tumor_rows(tables(spark, folder)))
+    counts = rows.groupBy("tumor_group", "gene").agg(F.count(F.lit(1)).alias("n"))
+    mapping = (rows.select("tumor_group", icd10_tissue(F.col("icd10")).alias("tissue"))
+               .filter(F.col("tissue").isNotNull()).distinct())
+    return genes.gene_tissue_map(counts, mapping)
+
+
 def code_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """One lower-cased tumour label per ICD-10 code, the last link row winning."""
     t = tables(spark, folder)
