@@ -18,27 +18,26 @@ MITO_NAMES = ("M", "MT", "MTDNA", "MITO")
 MITO_ACCESSION_NUMBER = "12920"
 
 
-def _number_to_name(num: Column) -> Column:
-    return (F.when(num == "23", F.lit("X"))
-            .when(num == "24", F.lit("Y"))
-            .when(num == MITO_ACCESSION_NUMBER, F.lit("MT"))
-            .otherwise(num))
+# Canonical name by upper-cased spelling, for names that change beyond
+# dropping prefixes and zeros: 23/24 are X/Y, mitochondrial spellings are MT.
+RENAMES = {"23": "X", "24": "Y", "X": "X", "Y": "Y", MITO_ACCESSION_NUMBER: "MT",
+           **{m: "MT" for m in MITO_NAMES}}
 
 
 def canonical_contig(col: Column) -> Column:
-    """Bare canonical contig name; idempotent; unknown names pass through."""
+    """Bare canonical contig name; idempotent; unknown names pass through.
+
+    A chain of regular-expression rewrites (white space, ``chr`` prefix, RefSeq
+    ``NC_`` accession to its number, trailing ``.0``, leading zeros) followed
+    by one map lookup, so the expression stays small enough for code generation.
+    """
     t = strip_ws(col.cast("string"))
     t = F.regexp_replace(t, r"^(?i)(chr)+", "")
-    nc_num = F.regexp_extract(t, r"^(?i)NC_0*(\d+)(\.\d+)?$", 1)
-    plain = F.regexp_replace(t, r"(\.0)+$", "")
-    plain = F.regexp_replace(plain, r"^0+(?=\d)", "")
-    up = F.upper(plain)
-    named = (F.when(up.isin(*MITO_NAMES), F.lit("MT"))
-             .when(up.isin("X", "Y"), up)
-             .otherwise(_number_to_name(plain)))
-    return (F.when(t == "", F.lit(None).cast("string"))
-            .when(nc_num != "", _number_to_name(nc_num))
-            .otherwise(named))
+    t = F.regexp_replace(t, r"^(?i)NC_0*(\d+)(\.\d+)?$", "$1")
+    t = F.regexp_replace(t, r"(\.0)+$", "")
+    t = F.regexp_replace(t, r"^0+(?=\d)", "")
+    names = F.create_map(*[F.lit(x) for kv in RENAMES.items() for x in kv])
+    return F.nullif(F.coalesce(F.try_element_at(names, F.upper(t)), t), F.lit(""))
 
 
 def prefixed_contig(col: Column) -> Column:

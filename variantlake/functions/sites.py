@@ -21,7 +21,10 @@ def canonical_site(df: DataFrame, chrom="chrom", pos="pos", ref="ref", alt="alt"
                    prefix: str = "") -> DataFrame:
     """Replace the four site columns by the canonical site, or four nulls when
     any part is missing. Output columns are ``{prefix}chrom`` ... ``{prefix}alt``."""
-    c = canonical_contig(F.col(chrom))
+    # The canonical contig is computed once in its own column; the four site
+    # columns then refer to it instead of repeating the expression.
+    df = df.withColumn("_cc", canonical_contig(F.col(chrom)))
+    c = F.col("_cc")
     ok = site_complete(c, F.col(pos), F.col(ref), F.col(alt))
     cols = {
         f"{prefix}chrom": F.when(ok, c),
@@ -29,7 +32,7 @@ def canonical_site(df: DataFrame, chrom="chrom", pos="pos", ref="ref", alt="alt"
         f"{prefix}ref": F.when(ok, F.col(ref)),
         f"{prefix}alt": F.when(ok, F.col(alt)),
     }
-    return df.withColumns(cols)
+    return df.withColumns(cols).drop("_cc")
 
 
 def site_from_hgvs_g(hgvs_g: Column) -> dict[str, Column]:
