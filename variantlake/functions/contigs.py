@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import strip_ws
 
 # Spellings of the mitochondrial contig, upper-cased.
 MITO_NAMES = ("M", "MT", "MTDNA", "MITO")
@@ -24,20 +23,22 @@ RENAMES = {"23": "X", "24": "Y", "X": "X", "Y": "Y", MITO_ACCESSION_NUMBER: "MT"
            **{m: "MT" for m in MITO_NAMES}}
 
 
+# Core of a contig name in one pass (case-insensitive): surrounding white
+# space, repeated 'chr' prefixes, an NC_ accession's zero padding and version,
+# leading zeros before a digit and trailing '.0' are dropped. Group 1 is the
+# accession number, group 2 any other name; the other group is empty.
+CONTIG_CORE = r"^(?i)\s*(?:chr)*(?:nc_0*(\d+)(?:\.\d+)?|(?:0+(?=\d))?(.*?)(?:\.0)*)\s*$"
+
+
 def canonical_contig(col: Column) -> Column:
     """Bare canonical contig name; idempotent; unknown names pass through.
 
-    A chain of regular-expression rewrites (white space, ``chr`` prefix, RefSeq
-    ``NC_`` accession to its number, trailing ``.0``, leading zeros) followed
-    by one map lookup, so the expression stays small enough for code generation.
+    One regular-expression rewrite and one map lookup keep the expression
+    small, so generated code for stages that use it stays compact.
     """
-    t = strip_ws(col.cast("string"))
-    t = F.regexp_replace(t, r"^(?i)(chr)+", "")
-    t = F.regexp_replace(t, r"^(?i)NC_0*(\d+)(\.\d+)?$", "$1")
-    t = F.regexp_replace(t, r"(\.0)+$", "")
-    t = F.regexp_replace(t, r"^0+(?=\d)", "")
+    core = F.regexp_replace(col.cast("string"), CONTIG_CORE, "$1$2")
     names = F.create_map(*[F.lit(x) for kv in RENAMES.items() for x in kv])
-    return F.nullif(F.coalesce(F.try_element_at(names, F.upper(t)), t), F.lit(""))
+    return F.nullif(F.coalesce(F.try_element_at(names, F.upper(core)), core), F.lit(""))
 
 
 def prefixed_contig(col: Column) -> Column:

@@ -17,6 +17,10 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Generated methods above the JVM's 8000-bytecode limit are never
+    # JIT-compiled; fall back to interpreted operators instead of running them
+    # as interpreted bytecode.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import strip_ws
 
 CLINICAL_CATALOG = "clinical_catalog.vcf"
 POPULATION_CATALOG = "population_af.vcf"
@@ -36,18 +35,24 @@ def file_lines(vcf_lines: DataFrame, file_name: str) -> DataFrame:
     return vcf_lines.filter(F.col("file_name") == file_name).select("line_no", "line")
 
 
-def _classify_lines(lines: DataFrame) -> DataFrame:
-    f = F.split(F.col("line"), "\t")
-    candidate = (~F.col("line").startswith("#")
-                 & (strip_ws(F.col("line")) != "")
-                 & (F.size(f) >= 8)
-                 & (F.get(f, 2) != "")
-                 & (F.get(f, 3) != ""))
-    pos_text = F.get(f, 1)
-    pos = F.when(pos_text.rlike(r"^[+-]?[0-9]+$"), pos_text.try_cast("bigint"))
-    return (lines.withColumn("_f", f)
-            .withColumn("_candidate", candidate)
-            .withColumn("_pos", pos))
+# The first seven fields of a record: not a header line, non-empty ID and REF.
+RECORD_HEAD = r"^(?!#)[^\t]*\t[^\t]*\t[^\t]+\t[^\t]+\t"
+
+
+def _fields(lines: DataFrame) -> DataFrame:
+    """Split each line into its fixed fields without scanning INFO repeatedly.
+
+    INFO can be kilobytes long, and the optimizer copies field expressions
+    into every filter it infers. All checks therefore work on ``_head``, the
+    text before the 7th tab (``substring_index`` stops there), and INFO is
+    cut out once, in the final projection.
+    """
+    line = F.col("line")
+    head = F.substring_index(line, "\t", 7)
+    return (lines.withColumn("_head", head)
+            .filter((F.octet_length(F.col("_head")) < F.octet_length(line))
+                    & F.col("_head").rlike(RECORD_HEAD))
+            .withColumn("_f", F.split(F.col("_head"), "\t")))
 
 
 def parse_vcf(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -58,20 +63,23 @@ def parse_vcf(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     reject ``(line_no, line, reason)``. Records keep the raw INFO string and an
     unsplit ALT; the contig only loses a leading ``chr`` of any case.
     """
-    parsed = _classify_lines(lines).filter(F.col("_candidate"))
+    parsed = _fields(lines)
     f = F.col("_f")
+    pos_text = F.get(f, 1)
+    pos = F.when(pos_text.rlike(r"^[+-]?[0-9]+$"), pos_text.try_cast("bigint"))
     qual_text = F.get(f, 5)
-    records = (parsed.filter(F.col("_pos").isNotNull())
+    rest = F.expr("substring(line, char_length(_head) + 2)")
+    records = (parsed.filter(pos.isNotNull())
                .select(F.col("line_no"),
                        F.regexp_replace(F.get(f, 0), r"^(?i)chr", "").alias("chrom"),
-                       F.col("_pos").alias("pos"),
+                       pos.alias("pos"),
                        F.get(f, 2).alias("vcf_id"),
                        F.get(f, 3).alias("ref"),
                        F.get(f, 4).alias("alt"),
                        F.when(qual_text != ".", qual_text.try_cast("double")).alias("qual"),
                        F.get(f, 6).alias("filter"),
-                       F.get(f, 7).alias("info")))
-    rejects = (parsed.filter(F.col("_pos").isNull())
+                       F.substring_index(rest, "\t", 1).alias("info")))
+    rejects = (parsed.filter(pos.isNull())
                .select("line_no", "line", F.lit("non-integer position").alias("reason")))
     return records, rejects
 
