@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution so joins are re-planned from
@@ -44,11 +46,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming progress write below this folder.
-    It must be set on the session; no machine-local default is invented here.
+    On a cluster it must be set on the session. Only a session with a
+    ``local`` master (one machine, as in tests) that names none gets a fresh
+    folder of its own, which is then set on the session for later jobs.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if path:
+        return path
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set on this session")
-    return path
+    path = tempfile.mkdtemp(prefix="variantlake-checkpoint-")
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
