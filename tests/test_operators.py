@@ -284,6 +284,18 @@ def test_skew_safe_left_join_equals_left_join(spark):
     assert a == b
 
 
+def test_skew_safe_left_join_with_key_domain_and_repeated_left_keys(spark):
+    left = spark.createDataFrame([(1, "a"), (1, "a2"), (2, "b"), (4, "d")], "id long, x string")
+    domain = spark.createDataFrame([(1,), (2,), (4,), (5,)], "id long")
+    right = spark.createDataFrame([(1, "r1")] * 30 + [(1, "r1b"), (2, "r2"), (3, "r3")],
+                                  "id long, y string")
+    got = left_join_skewed_right(left, right, "id", left_keys=domain, keys_never_null=True)
+    a = sorted(map(tuple, got.select("id", "x", "y").collect()), key=str)
+    b = sorted(map(tuple, left.join(right, "id", "left").select("id", "x", "y").collect()), key=str)
+    assert a == b
+    assert len(a) == 2 * 31 + 2
+
+
 def test_vcf_round_trip_keeps_info(spark, scratch):
     df = spark.createDataFrame([(1, "chr2", 5, "A", "G", True, "A=1;B=x,y", "rs1"),
                                 (2, "1", 9, "C", "T", False, None, None)],

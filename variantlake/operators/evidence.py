@@ -72,10 +72,11 @@ def _key_tokens(keys: DataFrame) -> DataFrame:
             .filter(F.col("token").isNotNull()).distinct())
 
 
-def match_somatic_catalog(keys: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_somatic_catalog(keys: DataFrame, catalog: DataFrame, sort: bool = True) -> DataFrame:
     """Per key: catalogue hits and hits with a somatic status; unmatched keys count 0.
 
-    Sorted by somatic hits, then all hits, descending.
+    With ``sort``, ordered by somatic hits, then all hits, descending; jobs
+    that only join the counts on pass ``sort=False`` and skip the global sort.
     """
     kt = _key_tokens(keys)
     ct = _catalog_tokens(catalog)
@@ -89,18 +90,24 @@ def match_somatic_catalog(keys: DataFrame, catalog: DataFrame) -> DataFrame:
         *KEY_COLUMNS,
         F.coalesce(F.col("hits_total"), F.lit(0)).alias("hits_total"),
         F.coalesce(F.col("hits_somatic"), F.lit(0)).alias("hits_somatic"))
+    if not sort:
+        return out
     return out.orderBy(F.desc("hits_somatic"), F.desc("hits_total"), *KEY_COLUMNS)
 
 
-def somatic_evidence(keyed: DataFrame, matches: DataFrame, by: str = "id") -> DataFrame:
+def somatic_evidence(keyed: DataFrame, matches: DataFrame, by: str | None = "id") -> DataFrame:
     """``reported_somatic`` per ``by`` value: true if any row's key has somatic
     hits, null if no row's key was looked up, else false.
 
+    With ``by=None`` the flag is added to every row of ``keyed`` instead, with
+    no aggregation (for inputs whose rows are already one per entity).
     Keys join null-safely, so a key with a null ``aa1`` or ``hgvs_c`` still
     finds its match.
     """
     flags = matches.select(*[F.col(c).alias("_k_" + c) for c in KEY_COLUMNS],
                            (F.col("hits_somatic") > 0).alias("_flag"))
     cond = [F.col(c).eqNullSafe(F.col("_k_" + c)) for c in KEY_COLUMNS]
-    j = keyed.join(flags, cond, "left").select(by, "_flag")
-    return j.groupBy(by).agg(F.bool_or("_flag").alias("reported_somatic"))
+    j = keyed.join(flags, cond, "left")
+    if by is None:
+        return j.select(*keyed.columns, F.col("_flag").alias("reported_somatic"))
+    return j.select(by, "_flag").groupBy(by).agg(F.bool_or("_flag").alias("reported_somatic"))

@@ -6,19 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def left_join_skewed_right(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
+def left_join_skewed_right(left: DataFrame, right: DataFrame, on: str | list[str],
+                           left_keys: DataFrame | None = None,
+                           keys_never_null: bool = False) -> DataFrame:
     """``left LEFT JOIN right`` for a ``right`` side with hot keys.
 
     Adaptive execution can split a skewed partition only on a side whose rows
-    are not preserved by the outer join, which for a left join is ``left``.
-    Writing the join as ``right INNER JOIN left`` plus the unmatched ``left``
-    rows (an anti join) lets the hot keys of ``right`` be split across tasks.
-    Null keys never match, as in a plain equi-join.
+    the join does not preserve, which for a left join is ``left``, while the
+    hot keys sit in ``right``. So the join is run as an inner join against
+    ``right`` plus one placeholder row (right columns null) for each left key
+    that has no right row. Every left row then finds a partner, hot keys can
+    be split on either side, and ``left`` (often the costly side) is evaluated
+    once.
+
+    The keys lacking a right row are the key values of ``left_keys`` (a cheap
+    source of the left side's keys, such as the key column of the table it
+    was built from; ``left`` itself when not given) minus the distinct right
+    keys. Those are aggregated before the shuffle, so a hot key collapses to
+    one row. Null keys never match, as in a plain equi-join: left rows with a
+    null key are kept with null right columns, a step that re-reads ``left``
+    and is skipped when ``keys_never_null`` says the left keys are never null.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    matched = right.join(left, keys, "inner")
-    unmatched = left.join(right.select(*keys), keys, "left_anti")
     extra = [c for c in right.columns if c not in keys]
-    for c in extra:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-    return matched.unionByName(unmatched.select(*matched.columns))
+    domain = (left_keys if left_keys is not None else left).select(*keys)
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    missing = (domain.filter(not_null).distinct()
+               .join(right.select(*keys).filter(not_null).distinct(), keys, "left_anti"))
+    nulls = {c: F.lit(None).cast(right.schema[c].dataType) for c in extra}
+    right_ext = right.unionByName(missing.withColumns(nulls).select(*right.columns))
+    out = left.join(right_ext, keys, "inner")
+    if not keys_never_null:
+        null_rows = left.filter(~not_null).withColumns(nulls)
+        out = out.unionByName(null_rows.select(*out.columns))
+    return out

@@ -22,11 +22,14 @@ def match_somatic_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def variant_evidence(t) -> DataFrame:
-    """``id, description, gene, hgvs_c, aa3, aa1, reported_somatic`` per variant."""
-    keyed = _keys(t)
-    matches = ev.match_somatic_catalog(ev.lookup_keys(keyed), t.somatic_catalog)
-    flags = ev.somatic_evidence(keyed, matches)
-    return keyed.select("id", "description", *ev.KEY_COLUMNS).join(flags, "id", "left")
+    """``id, description, gene, hgvs_c, aa3, aa1, reported_somatic`` per variant.
+
+    Variant ids are unique, so each row takes its own key's flag directly,
+    with no regrouping by id.
+    """
+    keyed = _keys(t).select("id", "description", *ev.KEY_COLUMNS)
+    matches = ev.match_somatic_catalog(ev.lookup_keys(keyed), t.somatic_catalog, sort=False)
+    return ev.somatic_evidence(keyed, matches, by=None)
 
 
 def label_by_evidence(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +47,7 @@ def somatic_evidence_classification(spark: SparkSession, folder: str) -> DataFra
     t = tables(spark, folder)
     ve = variant_evidence(t)
     rows = report_rows(t).select("id", "report_id", "sample_type")
-    obs = left_join_skewed_right(ve, rows, "id")
+    obs = left_join_skewed_right(ve, rows, "id", left_keys=t.variants, keys_never_null=True)
     out = cls.classify_with_evidence(obs)
     return out.select("id", "report_id", "description", "gene", "sample_type", "sample_class",
                       "reported_somatic", "final_class", "reason")
