@@ -51,3 +51,25 @@ def test_mixed_dialect_folder(spark, scratch):
     out = read_mixed_delimited(spark, folder, "*.csv")
     assert out.count() == 8
     assert {r["sample_type"] for r in out.collect()} == {"Líquido pleural", "Sangre"}
+
+
+def test_read_vcf_files_keeps_file_and_order(spark, scratch):
+    from variantlake.sources.vcf import read_vcf
+    # Two made-up VCF files with a stray meta line, a blank line, a short
+    # line, an empty ID, a non-integer position and a chr-prefixed contig.
+    a = ["##fileformat=VCFv4.1", "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO",
+         "chr1\t100\trs1\tA\tG,T\t.\tPASS\tAF=0.1,0.2", "", "##late meta",
+         "1\t200\t.\tC\tT\t30\t.\tCLNSIG=Pathogenic", "1\t300\t\tC\tT\t.\t.\t.",
+         "2\tx9\trs3\tG\tA\t.\t.\t.", "2\t400\trs4\tG"]
+    b = ["#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO", "ChrX\t5\trs9\tT\tC\t1.5\tq10\tK=v"]
+    for name, lines in (("a.vcf", a), ("b.vcf", b)):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    records, rejects = read_vcf(spark, os.path.join(scratch, "*.vcf"))
+    got = [(r["file_name"], r["chrom"], r["pos"], r["vcf_id"], r["alt"], r["qual"], r["info"])
+           for r in records.orderBy("file_name", "line_no").collect()]
+    assert got == [("a.vcf", "1", 100, "rs1", "G,T", None, "AF=0.1,0.2"),
+                   ("a.vcf", "1", 200, ".", "T", 30.0, "CLNSIG=Pathogenic"),
+                   ("b.vcf", "X", 5, "rs9", "C", 1.5, "K=v")]
+    assert [(r["file_name"], r["reason"]) for r in rejects.collect()] == \
+        [("a.vcf", "non-integer position")]

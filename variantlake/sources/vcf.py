@@ -61,9 +61,11 @@ def parse_vcf(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Skipped: header and stray meta lines, blank lines, lines under 8 fields,
     and lines with an empty ID or REF. A line whose POS is not an integer is a
     reject ``(line_no, line, reason)``. Records keep the raw INFO string and an
-    unsplit ALT; the contig only loses a leading ``chr`` of any case.
+    unsplit ALT; the contig only loses a leading ``chr`` of any case. A
+    ``file_name`` column of the input is carried through to both outputs.
     """
     parsed = _fields(lines)
+    carried = [F.col("file_name")] if "file_name" in lines.columns else []
     f = F.col("_f")
     pos_text = F.get(f, 1)
     pos = F.when(pos_text.rlike(r"^[+-]?[0-9]+$"), pos_text.try_cast("bigint"))
@@ -78,12 +80,21 @@ def parse_vcf(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                        F.get(f, 4).alias("alt"),
                        F.when(qual_text != ".", qual_text.try_cast("double")).alias("qual"),
                        F.get(f, 6).alias("filter"),
-                       F.substring_index(rest, "\t", 1).alias("info")))
+                       F.substring_index(rest, "\t", 1).alias("info"), *carried))
     rejects = (parsed.filter(pos.isNull())
-               .select("line_no", "line", F.lit("non-integer position").alias("reason")))
+               .select("line_no", "line", F.lit("non-integer position").alias("reason"), *carried))
     return records, rejects
 
 
+def read_vcf(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """Records and rejects of VCF text files, as ``parse_vcf`` gives them.
+
+    ``line_no`` orders the lines of each file but is not dense; records of
+    several files are told apart by ``file_name``.
+    """
+    return parse_vcf(read_vcf_text(spark, paths))
+
+
 def catalog_records(vcf_lines: DataFrame, file_name: str = CLINICAL_CATALOG) -> DataFrame:
     """Typed records of one catalogue file of a line table."""
     return parse_vcf(file_lines(vcf_lines, file_name))[0]
