@@ -1,4 +1,10 @@
-"""Warehouse loads from lab exports."""
+"""Warehouse loads from lab exports.
+
+Each load reads the warehouse tables of ``folder``. With an output folder it
+also appends what is new to that table folder. Rows an earlier run already
+appended there count as loaded, and new ids are numbered above the maximum
+of both, so a rerun, or a run after a stop, appends nothing twice.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import loads as ld
+from ..sources.tables import path_exists
 from .common import tables
 
 
+def _appended(spark: SparkSession, out_dir: str | None, columns: list[str]) -> DataFrame | None:
+    """Rows earlier runs appended to ``out_dir``, if any, as ``columns``."""
+    if not out_dir or not path_exists(spark, out_dir):
+        return None
+    return spark.read.parquet(out_dir).select(*columns)
+
+
 def load_patients(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Patients of the lab exports, known ones with their ids and new ones numbered.
 
     With ``out_dir`` (the patients table folder) only new patients are appended.
     """
     t = tables(spark, folder)
-    out = ld.load_patients(t.lab_exports, t.addresses, t.patients)
+    known = t.patients
+    done = _appended(spark, out_dir, ["patient_id", "national_id", *ld.PATIENT_FIELDS,
+                                      "address_id"])
+    if done is not None:
+        known = (known.select("patient_id", "national_id",
+                              *[F.col(c).cast("string").alias(c) for c in ld.PATIENT_FIELDS],
+                              "address_id")
+                 .unionByName(done))
+    out = ld.load_patients(t.lab_exports, t.addresses, known)
     if out_dir:
         ld.append_table(out.filter("is_new").drop("is_new"), out_dir)
     return out.select("patient_id", "national_id", "first_name", "last_name", "birth_date",
@@ -32,9 +54,14 @@ def load_samples(spark: SparkSession, folder: str, out_dir: str | None = None) -
     if out_dir:
         loaded = t.samples.join(t.patients.select("patient_id", "national_id"), "patient_id") \
             .select("national_id", F.col("collected_on").cast("string").alias("collected_on"))
+        ids = t.samples.select("sample_id")
+        done = _appended(spark, out_dir, ["national_id", "collected_on", "sample_id"])
+        if done is not None:
+            loaded = loaded.unionByName(done.select("national_id", "collected_on"))
+            ids = ids.unionByName(done.select("sample_id"))
         new = ld.only_new(out, loaded, ["national_id", "collected_on"])
-        ld.append_table(ld.assign_ids(new, t.samples, "sample_id",
-                                      ["national_id", "collected_on"]), out_dir)
+        ld.append_table(ld.assign_ids(new, ids, "sample_id", ["national_id", "collected_on"]),
+                        out_dir)
     return out
 
 
@@ -46,9 +73,12 @@ def load_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -
     t = tables(spark, folder)
     out = ld.load_reports(t.lab_exports, t.patients, t.samples)
     if out_dir:
-        loaded = t.reports.select("sample_id", "analysis_type")
+        loaded = t.reports.select("sample_id", "analysis_type", "report_id")
+        done = _appended(spark, out_dir, ["sample_id", "analysis_type", "report_id"])
+        if done is not None:
+            loaded = loaded.unionByName(done)
         new = ld.only_new(out, loaded, ["sample_id", "analysis_type"])
-        ld.append_table(ld.assign_ids(new, t.reports, "report_id",
+        ld.append_table(ld.assign_ids(new, loaded, "report_id",
                                       ["national_id", "analysis_type", "sample_id"]), out_dir)
     return out
 
@@ -60,5 +90,7 @@ def link_findings_to_reports(spark: SparkSession, folder: str,
     out = ld.link_findings_to_reports(t.lab_exports, t.variants, t.patients, t.samples,
                                       t.reports, t.variant_reports)
     if out_dir:
-        ld.append_table(out, out_dir)
+        done = _appended(spark, out_dir, ["id", "report_id"])
+        ld.append_table(out if done is None else out.join(done, ["id", "report_id"], "left_anti"),
+                        out_dir)
     return out
