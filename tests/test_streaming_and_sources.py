@@ -73,3 +73,13 @@ def test_read_vcf_files_keeps_file_and_order(spark, scratch):
                    ("b.vcf", "X", 5, "rs9", "C", 1.5, "K=v")]
     assert [(r["file_name"], r["reason"]) for r in rejects.collect()] == \
         [("a.vcf", "non-integer position")]
+
+
+def test_delimited_round_trip_keeps_white_space(spark, scratch):
+    from variantlake.sources.delimited import read_delimited, write_delimited
+    df = spark.createDataFrame([("sangre ", " x", "a;b"), ("NA", "", None)], "a string, b string, c string")
+    path = os.path.join(scratch, "semi")
+    write_delimited(df, path, sep=";", encoding="ISO-8859-1")
+    back = read_delimited(spark, path, sep=";", encoding="ISO-8859-1")
+    rows = sorted((tuple(r) for r in back.collect()), key=str)
+    assert rows == sorted([("sangre ", " x", "a;b"), (None, None, None)], key=str)

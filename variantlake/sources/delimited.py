@@ -80,9 +80,17 @@ def read_mixed_delimited(spark: SparkSession, folder: str, pattern: str = "*") -
     return out
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
-    """Write CSV/TSV with a header; nulls are written empty."""
-    df.write.mode("overwrite").option("sep", sep).option("header", header).csv(path)
+def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,
+                    encoding: str = "UTF-8", mode: str = "overwrite") -> None:
+    """Write CSV/TSV with a header; nulls are written empty.
+
+    Leading and trailing white space of values is kept (Spark's CSV writer
+    trims it by default), so text reads back as it was written.
+    """
+    (df.write.mode(mode).option("sep", sep).option("header", header)
+     .option("encoding", encoding)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def write_values(df: DataFrame, column: str, path: str) -> None:
