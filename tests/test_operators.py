@@ -269,6 +269,17 @@ def test_top_genes_per_group_ties_by_name(spark):
     assert sorted(r["gene"] for r in out) == [f"G{i:02d}" for i in range(10)]
 
 
+def test_material_groups_dropped_only_where_asked(spark):
+    rows = [(1, " Sangre ", "NM_1.1(KRAS):c.1A>G"), (2, "melanoma", "NM_1.1(BRAF):c.1A>G"),
+            (3, "  ", "NM_1.1(TP53):c.1A>G"), (4, None, "NM_1.1(TP53):c.1A>G"),
+            (5, "melanoma", "c.1A>G")]
+    df = spark.createDataFrame(rows, "id long, tumor_name string, description string")
+    assert {r["tumor_group"] for r in genes.tumor_groups(df).collect()} == {"melanoma"}
+    kept = genes.tumor_groups(df, drop_materials=False)
+    assert sorted((r["tumor_group"], r["gene"]) for r in kept.collect()) == \
+        [("melanoma", "BRAF"), ("sangre", "KRAS")]
+
+
 def test_dense_index_is_global_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5000).alias("line_no")).repartition(7)
     out = dense_index(df, ["line_no"], line_buckets(size=100)).collect()

@@ -131,8 +131,11 @@ def tumor_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_genes_per_group(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Per tumour group the ``k`` genes with most variant-tumour rows."""
-    g = genes.tumor_groups(tumor_rows(tables(spark, folder)))
+    """Per tumour group the ``k`` genes with most variant-tumour rows.
+
+    Every non-empty group is ranked, material labels included.
+    """
+    g = genes.tumor_groups(tumor_rows(tables(spark, folder)), drop_materials=False)
     return genes.top_genes_per_group(g, k).select("tumor_group", "gene", "n", "rank")
 
 
