@@ -93,24 +93,44 @@ def frequency_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_genes(spark: SparkSession, folder: str, label: str = "SOMATIC", k: int = 30) -> DataFrame:
-    """The ``k`` genes with most report rows in the cohort ``label``."""
+    """The ``k`` genes with most report rows in the cohort ``label``.
+
+    Rows are counted per variant id before the join with descriptions, so a
+    variant holding a large share of all links is one row in that join.
+    """
     t = tables(spark, folder)
     origin = cls.LABEL_ORIGINS[label]
-    rows = (report_rows(t).filter(origin_basic(F.col("sample_type")) == origin)
-            .join(t.variants.select("id", "description"), "id"))
-    return genes.top_genes(rows, label, k)
+    per_id = (report_rows(t).filter(origin_basic(F.col("sample_type")) == origin)
+              .groupBy("id").agg(F.count(F.lit(1)).alias("_rows")))
+    rows = per_id.join(t.variants.select("id", "description"), "id")
+    return genes.top_genes(rows, label, k, weight="_rows")
+
+
+def cohort_rows_per_variant(t, label: str = "SOMATIC") -> DataFrame:
+    """``id, _rows``: observation rows per variant in the cohort ``label``.
+
+    Equals counting the classified rows of the flattened observations, without
+    building them: cohort report rows per id times location rows per id (one
+    when there are none). Each side is aggregated before the join.
+    """
+    origin = cls.LABEL_ORIGINS[label]
+    reports_per_id = (report_rows(t).filter(origin_basic(F.col("sample_type")) == origin)
+                      .groupBy("id").agg(F.count(F.lit(1)).alias("_reports")))
+    locations_per_id = t.variant_locations.groupBy("id").agg(F.count(F.lit(1)).alias("_locs"))
+    return (reports_per_id.join(locations_per_id, "id", "left")
+            .select("id", (F.col("_reports") * F.coalesce(F.col("_locs"), F.lit(1))).alias("_rows")))
 
 
 def cohort_site_counts(spark: SparkSession, folder: str, label: str = "SOMATIC") -> DataFrame:
     """Per distinct site of a cohort: joined rows and whether any matched the catalogue.
 
-    Rows are counted per variant id first, so a hot variant is one row before
-    the join with its annotations.
+    A cohort row is an observation (variant x location link x report), so a
+    variant contributes its cohort report rows times its location rows (at
+    least one). Both are counted per variant id first, so a hot variant is one
+    row before the join with its annotations.
     """
     t = tables(spark, folder)
-    origin = cls.LABEL_ORIGINS[label]
-    per_id = (report_rows(t).filter(origin_basic(F.col("sample_type")) == origin)
-              .groupBy("id").agg(F.count(F.lit(1)).alias("_rows")))
+    per_id = cohort_rows_per_variant(t, label)
     annotated = annotate_clinical(variant_sites(t), clinical_records(t))
     j = complete(annotated).join(per_id, "id")
     return (j.groupBy(*SITE)
