@@ -109,3 +109,56 @@ def test_projection_matches_plain_python(spark, data_root, folder_name):
     assert not diffs, diffs[:5]
     reasons = {r[3] for r in want}
     assert None in reasons and "no transcript change" in reasons
+
+
+def canonical_contig(name):
+    if name is None:
+        return None
+    s = re.sub(r"^(?i:chr)", "", str(name).strip())
+    m = re.fullmatch(r"(?i:nc_)0*(\d+)(?:\.\d+)?", s)
+    if m:
+        s = m.group(1)
+    else:
+        s = re.sub(r"\.0$", "", s)
+        s = re.sub(r"^0+(?=\d)", "", s)
+    if s == "":
+        return None
+    upper = s.upper()
+    if upper in ("M", "MT", "MTDNA", "MITO") or s == "12920":
+        return "MT"
+    return {"23": "X", "24": "Y", "X": "X", "Y": "Y"}.get(upper, s)
+
+
+HGVS_G_SNV = re.compile(r"NC_(\d+)\.\d+:g\.(\d+)([ACGT])>([ACGT])")
+
+
+def expected_sites(folder):
+    variants = pd.read_parquet(os.path.join(folder, "variants.parquet"),
+                               columns=["id", "chrom", "pos", "ref", "alt"])
+    projected = {row[0]: row[2] for row in expected(folder)}
+    out = []
+    for v in variants.itertuples():
+        chrom = canonical_contig(v.chrom)
+        own = (chrom, v.pos, v.ref, v.alt)
+        if all(x is not None and not (isinstance(x, float) and pd.isna(x)) for x in own):
+            out.append((int(v.id), chrom, int(v.pos), v.ref, v.alt))
+            continue
+        m = HGVS_G_SNV.fullmatch(projected[int(v.id)] or "")
+        if m:
+            out.append((int(v.id), canonical_contig(m.group(1)), int(m.group(2)), m.group(3),
+                        m.group(4)))
+        else:
+            out.append((int(v.id), None, None, None, None))
+    return sorted(out, key=str)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_genomic_sites_match_plain_python(spark, data_root, folder_name):
+    from variantlake.plans.keys import genomic_sites
+    folder = os.path.join(data_root, folder_name)
+    got = sorted((tuple(r) for r in genomic_sites(spark, folder).collect()), key=str)
+    want = expected_sites(folder)
+    assert len(got) == len(want)
+    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not diffs, diffs[:5]
+    assert any(w[1] is not None for w in want) and any(w[1] is None for w in want)

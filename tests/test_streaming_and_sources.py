@@ -83,3 +83,15 @@ def test_delimited_round_trip_keeps_white_space(spark, scratch):
     back = read_delimited(spark, path, sep=";", encoding="ISO-8859-1")
     rows = sorted((tuple(r) for r in back.collect()), key=str)
     assert rows == sorted([("sangre ", " x", "a;b"), (None, None, None)], key=str)
+
+
+def test_stream_ingest_of_lab_exports_is_the_distinct_table(spark, sf001):
+    from variantlake.plans.streaming import STREAM_COLUMNS, lab_export_stream_ingest
+    out = lab_export_stream_ingest(spark, sf001)
+    original = spark.read.parquet(os.path.join(sf001, "lab_exports.parquet"))
+    want = original.select(*STREAM_COLUMNS).distinct()
+    assert out.columns == STREAM_COLUMNS
+    assert out.count() == original.select("export_file", "row_no").distinct().count()
+    assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
+    assert original.filter("national_id IS NULL").count() > 0
+    assert out.filter("national_id IS NULL").count() > 0
