@@ -330,3 +330,34 @@ def test_vcf_round_trip_keeps_info(spark, scratch):
         records = [line for line in body if not line.startswith("#")]
         keys = [(line.split("\t")[0], int(line.split("\t")[1])) for line in records]
         assert keys == sorted(keys, key=lambda k: (int(k[0][3:]), k[1]))
+
+
+def test_origin_summary_from_counts_equals_row_summary(spark):
+    from variantlake.operators.extract import extract_observations
+    variants = spark.createDataFrame(
+        [(1, "hot"), (2, "no links"), (3, "no locations"), (4, "missing report")],
+        "id long, description string").selectExpr(
+        "id", "description", "CAST(NULL AS string) AS change_type", "CAST(NULL AS string) AS note",
+        "CAST(NULL AS string) AS clinvar_id")
+    locations = spark.createDataFrame(
+        [(1, 10, "7", "p", 0.25), (1, 11, "7", "q", None), (1, 12, "7", "q", 0.5),
+         (2, 13, "1", "p", 0.1), (4, 14, "2", "p", 0.3)],
+        "id long, location_id long, chrom string, arm string, allele_fraction double")
+    links = spark.createDataFrame([(1, 100)] * 40 + [(1, 101), (3, 100), (3, 102), (4, 999)],
+                                  "id long, report_id long")
+    reports = spark.createDataFrame([(100, 1000), (101, 1001), (102, 1002)],
+                                    "report_id long, sample_id long")
+    samples = spark.createDataFrame(
+        [(1000, " Tumor ", 1), (1001, "Sangre", 1), (1002, "LÃ­quido pleural", None)],
+        "sample_id long, sample_type string, patient_id long")
+    patients = spark.createDataFrame([(1, 5)], "patient_id long, address_id long")
+    addresses = spark.createDataFrame([(5, "Centro", "Lima", None)],
+                                      "address_id long, neighborhood string, city string, province string")
+    rows = cls.classify_by_sample(extract_observations(variants, locations, links, reports,
+                                                       samples, patients, addresses))
+    by_rows = {r["origin"]: tuple(r) for r in cls.cohort_qc_summary(rows).collect()}
+    counts = cls.observation_origin_counts(variants, locations, links, reports, samples)
+    by_counts = {r["origin"]: tuple(r) for r in cls.cohort_qc_from_counts(counts).collect()}
+    assert by_counts == by_rows
+    assert by_rows["somatica"][1] == 40 * 3 + 2
+    assert set(by_rows) == {"somatica", "germinal", "desconocida"}

@@ -28,13 +28,17 @@ def classify_and_split_cohorts(spark: SparkSession, folder: str,
                                out_dir: str | None = None) -> DataFrame:
     """QC summary per origin class of the observations.
 
-    With ``out_dir`` the somatic and germline cohorts are written in one pass
+    The summary is computed from per-variant counts (``observation_origin_counts``),
+    so the observation rows are only built when cohorts are written. With ``out_dir`` the somatic and germline cohorts are written in one pass
     under ``cohorts/origin=...`` and the summary under ``qc``; unknown rows
     are counted in the summary and written to neither cohort.
     """
-    classified = cls.classify_by_sample(observations(tables(spark, folder)))
-    qc = cls.cohort_qc_summary(classified)
+    t = tables(spark, folder)
+    counts = cls.observation_origin_counts(t.variants, t.variant_locations, t.variant_reports,
+                                           t.reports, t.samples)
+    qc = cls.cohort_qc_from_counts(counts)
     if out_dir:
+        classified = cls.classify_by_sample(observations(t))
         cls.write_cohorts(classified, os.path.join(out_dir, "cohorts"))
         qc.write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "qc"))
     return qc
