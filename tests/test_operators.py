@@ -15,7 +15,7 @@ from variantlake.operators import projection as pj
 from variantlake.operators import quality as q
 from variantlake.operators import sites as st
 from variantlake.operators import vcf_export as vx
-from variantlake.operators.joins import left_join_skewed_right
+from variantlake.operators.joins import left_join_nullable_keys, left_join_skewed_right
 from variantlake.operators.ordering import dense_index, line_buckets
 from variantlake.sources.vcf import parse_vcf
 
@@ -361,3 +361,14 @@ def test_origin_summary_from_counts_equals_row_summary(spark):
     assert by_counts == by_rows
     assert by_rows["somatica"][1] == 40 * 3 + 2
     assert set(by_rows) == {"somatica", "germinal", "desconocida"}
+
+
+def test_null_key_bypass_equals_left_join(spark):
+    left = spark.createDataFrame([(1, "a", "x"), (None, "b", "y"), (2, None, "z"), (1, "a", "w")],
+                                 "k1 long, k2 string, v string")
+    right = spark.createDataFrame([(1, "a", 10), (1, "a", 11), (None, "b", 12), (2, None, 13)],
+                                  "k1 long, k2 string, r int")
+    got = left_join_nullable_keys(left, right, ["k1", "k2"])
+    want = left.join(right, ["k1", "k2"], "left")
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

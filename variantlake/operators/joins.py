@@ -42,3 +42,22 @@ def left_join_skewed_right(left: DataFrame, right: DataFrame, on: str | list[str
         null_rows = left.filter(~not_null).withColumns(nulls)
         out = out.unionByName(null_rows.select(*out.columns))
     return out
+
+
+def left_join_nullable_keys(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
+    """``left LEFT JOIN right`` where many left rows have a null key part.
+
+    Such rows can never match, but a shuffle would still send every one of
+    them to the single partition that null hashes to. They are passed around
+    the join instead (right columns null), and only rows with a complete key
+    are shuffled. Columns come out as the plain join orders them.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    joined = left.filter(complete).join(right, keys, "left")
+    extra = [c for c in right.columns if c not in keys]
+    passed = left.filter(~complete).withColumns(
+        {c: F.lit(None).cast(right.schema[c].dataType) for c in extra})
+    return joined.unionByName(passed.select(*joined.columns))
