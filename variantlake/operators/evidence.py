@@ -107,7 +107,12 @@ def somatic_evidence(keyed: DataFrame, matches: DataFrame, by: str | None = "id"
     flags = matches.select(*[F.col(c).alias("_k_" + c) for c in KEY_COLUMNS],
                            (F.col("hits_somatic") > 0).alias("_flag"))
     cond = [F.col(c).eqNullSafe(F.col("_k_" + c)) for c in KEY_COLUMNS]
-    j = keyed.join(flags, cond, "left")
+    # Keys without a gene or protein change are never looked up, so they can
+    # not match; they skip the join rather than meeting in one hot partition.
+    looked_up = F.coalesce(F.col("gene").isNotNull()
+                           & (F.col("aa3").isNotNull() | F.col("aa1").isNotNull()), F.lit(False))
+    j = (keyed.filter(looked_up).join(flags, cond, "left").drop(*flags.columns[:-1])
+         .unionByName(keyed.filter(~looked_up).withColumn("_flag", F.lit(None).cast("boolean"))))
     if by is None:
         return j.select(*keyed.columns, F.col("_flag").alias("reported_somatic"))
     return j.select(by, "_flag").groupBy(by).agg(F.bool_or("_flag").alias("reported_somatic"))
