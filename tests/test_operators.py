@@ -15,7 +15,8 @@ from variantlake.operators import projection as pj
 from variantlake.operators import quality as q
 from variantlake.operators import sites as st
 from variantlake.operators import vcf_export as vx
-from variantlake.operators.joins import left_join_nullable_keys, left_join_skewed_right
+from variantlake.operators.joins import (left_join_nullable_keys, left_join_skewed_right,
+                                        left_join_spreading_nulls)
 from variantlake.operators.ordering import dense_index, line_buckets
 from variantlake.sources.vcf import parse_vcf
 
@@ -372,3 +373,21 @@ def test_null_key_bypass_equals_left_join(spark):
     want = left.join(right, ["k1", "k2"], "left")
     assert got.columns == want.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_spread_null_keys_equals_left_join_in_a_shuffle(spark):
+    left = spark.createDataFrame([(i, None if i % 3 else i % 7) for i in range(300)],
+                                 "id long, k long")
+    right = spark.createDataFrame([(k, f"v{k}") for k in range(5)] + [(None, "vnull")],
+                                  "k long, v string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = left_join_spreading_nulls(left, right, "k", spread=16)
+        rows = sorted(map(tuple, got.select("id", "k", "v").collect()), key=str)
+        want = sorted(map(tuple, left.join(right, "k", "left").select("id", "k", "v").collect()),
+                      key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows == want and len(rows) == 300
+    assert got.columns == ["k", "id", "v"]

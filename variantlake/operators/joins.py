@@ -61,3 +61,19 @@ def left_join_nullable_keys(left: DataFrame, right: DataFrame, on: str | list[st
     passed = left.filter(~complete).withColumns(
         {c: F.lit(None).cast(right.schema[c].dataType) for c in extra})
     return joined.unionByName(passed.select(*joined.columns))
+
+
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str,
+                              spread: int = 1024) -> DataFrame:
+    """``left LEFT JOIN right`` on one key column whose left values are often null.
+
+    The join runs on ``(key, salt)``: salt is 0 on every right row and on left
+    rows with a key, and 1..``spread`` on left rows without one. Null keys
+    still match nothing, but they hash to ``spread`` partitions instead of
+    one. ``left`` is read once, so joins can be chained.
+    """
+    salt = "_null_salt"
+    spread_ids = F.monotonically_increasing_id() % spread + 1
+    salted = left.withColumn(salt, F.when(F.col(key).isNull(), spread_ids).otherwise(F.lit(0)))
+    return (salted.join(right.withColumn(salt, F.lit(0).cast("bigint")), [key, salt], "left")
+            .drop(salt))
