@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality as q
+from ..sources.delimited import write_delimited
 from .common import tables
 
 
@@ -19,9 +20,8 @@ def metadata_quality_report(spark: SparkSession, folder: str, out_dir: str | Non
     ex = tables(spark, folder).lab_exports
     findings = q.metadata_findings(ex)
     if out_dir:
-        findings.write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "findings"))
-        q.metadata_error_rows(ex).write.mode("overwrite").option("header", True) \
-            .csv(os.path.join(out_dir, "error_rows"))
+        write_delimited(findings, os.path.join(out_dir, "findings"))
+        write_delimited(q.metadata_error_rows(ex), os.path.join(out_dir, "error_rows"))
     return findings
 
 

@@ -13,6 +13,7 @@ from ..operators import classify as cls
 from ..operators import extract as ex
 from ..operators import genes
 from ..operators.annotate import annotate_clinical
+from ..sources.delimited import write_delimited
 from .common import clinical_records, complete, observations, report_rows, tables, variant_sites
 
 
@@ -20,7 +21,7 @@ def extract_observations(spark: SparkSession, folder: str, out_dir: str | None =
     """Flattened warehouse observations; with ``out_dir`` also written as CSV with a header."""
     obs = observations(tables(spark, folder))
     if out_dir:
-        obs.write.mode("overwrite").option("header", True).csv(out_dir)
+        write_delimited(obs, out_dir)
     return obs
 
 
@@ -40,7 +41,7 @@ def classify_and_split_cohorts(spark: SparkSession, folder: str,
     if out_dir:
         classified = cls.classify_by_sample(observations(t))
         cls.write_cohorts(classified, os.path.join(out_dir, "cohorts"))
-        qc.write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "qc"))
+        write_delimited(qc, os.path.join(out_dir, "qc"))
     return qc
 
 

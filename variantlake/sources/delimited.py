@@ -81,16 +81,20 @@ def read_mixed_delimited(spark: SparkSession, folder: str, pattern: str = "*") -
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,
-                    encoding: str = "UTF-8", mode: str = "overwrite") -> None:
+                    encoding: str = "UTF-8", mode: str = "overwrite",
+                    partition_by: list[str] | None = None) -> None:
     """Write CSV/TSV with a header; nulls are written empty.
 
     Leading and trailing white space of values is kept (Spark's CSV writer
-    trims it by default), so text reads back as it was written.
+    trims it by default), so text reads back as it was written. With
+    ``partition_by`` one folder per value (``col=value``) is written.
     """
-    (df.write.mode(mode).option("sep", sep).option("header", header)
-     .option("encoding", encoding)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    writer = (df.write.mode(mode).option("sep", sep).option("header", header)
+              .option("encoding", encoding)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
 
 
 def write_values(df: DataFrame, column: str, path: str) -> None:
