@@ -70,10 +70,12 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str,
     The join runs on ``(key, salt)``: salt is 0 on every right row and on left
     rows with a key, and 1..``spread`` on left rows without one. Null keys
     still match nothing, but they hash to ``spread`` partitions instead of
-    one. ``left`` is read once, so joins can be chained.
+    one. ``left`` is read once, so joins can be chained. The salt is a hash of
+    the row's values, not of its position, so a task recomputed after a lost
+    executor sends every row where the first attempt did.
     """
     salt = "_null_salt"
-    spread_ids = F.monotonically_increasing_id() % spread + 1
+    spread_ids = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread)) + 1
     salted = left.withColumn(salt, F.when(F.col(key).isNull(), spread_ids).otherwise(F.lit(0)))
     return (salted.join(right.withColumn(salt, F.lit(0).cast("bigint")), [key, salt], "left")
             .drop(salt))
