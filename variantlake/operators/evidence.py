@@ -40,6 +40,9 @@ def lookup_keys(keyed: DataFrame) -> DataFrame:
 
 
 def _catalog_tokens(catalog: DataFrame) -> DataFrame:
+    # Repeated catalogue entries are separate observations and must count
+    # separately, so rows are told apart by position, not content. Taken on
+    # the catalogue scan, positions are the same in every task attempt.
     c = catalog.select(F.monotonically_increasing_id().alias("_row"),
                        F.col("gene_symbol").alias("gene"),
                        "hgvsc", "hgvsp", "mutation_cds", "mutation_aa",
