@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from ..streaming.lab_exports import ingest_lab_exports
@@ -17,4 +18,7 @@ def lab_export_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     Progress and the table live below the session's ``spark.checkpoint.dir``.
     """
     table = ingest_lab_exports(spark, folder, checkpoint_dir(spark), pattern="lab_exports.parquet")
-    return table.select(*STREAM_COLUMNS)
+    # Export times are stored without a zone; they are read as session-time
+    # timestamps (UTC in this package's sessions), keeping every value.
+    return table.select(*STREAM_COLUMNS).withColumn(
+        "exported_at", F.col("exported_at").cast("timestamp"))
