@@ -391,3 +391,15 @@ def test_spread_null_keys_equals_left_join_in_a_shuffle(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert rows == want and len(rows) == 300
     assert got.columns == ["k", "id", "v"]
+
+
+def test_empty_cohort_writes_a_header_only_vcf(spark, scratch):
+    df = spark.createDataFrame([], "id long, chrom string, pos long, ref string, alt string, "
+                                   "clinvar_match boolean, info string, cat_vcf_id string")
+    path = os.path.join(scratch, "empty_vcf")
+    vx.write_vcf(vx.cohort_sites(df, "SOMATIC"), path, vx.COHORT_HEADER, shards=3)
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(files) == 1
+    with open(os.path.join(path, files[0])) as fh:
+        body = fh.read().splitlines()
+    assert body == vx.COHORT_HEADER + [vx.COLUMN_LINE]
