@@ -17,7 +17,7 @@ from variantlake.operators import sites as st
 from variantlake.operators import vcf_export as vx
 from variantlake.operators.joins import (left_join_nullable_keys, left_join_skewed_right,
                                         left_join_spreading_nulls)
-from variantlake.operators.ordering import dense_index, line_buckets
+from variantlake.operators.ordering import dense_index, dense_index_by_range, line_buckets
 from variantlake.sources.vcf import parse_vcf
 
 EXON_SCHEMA = ("tx_ac string, alt_ac string, strand int, tx_start long, tx_end long, "
@@ -403,3 +403,12 @@ def test_empty_cohort_writes_a_header_only_vcf(spark, scratch):
     with open(os.path.join(path, files[0])) as fh:
         body = fh.read().splitlines()
     assert body == vx.COHORT_HEADER + [vx.COLUMN_LINE]
+
+
+def test_range_index_is_dense_and_ordered_for_shared_prefixes(spark):
+    keys = spark.range(0, 3000).select(
+        F.concat(F.lit("ID-0000000-"), F.lpad((F.col("id") * 7919 % 3000).cast("string"), 6, "0"))
+        .alias("k")).repartition(5).groupBy("k").count().select("k")
+    out = dense_index_by_range(keys, ["k"], out="i", start=1, partitions=7).collect()
+    got = sorted((r["k"], r["i"]) for r in out)
+    assert [i for _, i in got] == list(range(1, 3001))

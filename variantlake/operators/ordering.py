@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 DEFAULT_BUCKET = 1 << 20
 
 
@@ -42,3 +44,23 @@ def line_buckets(line_no: str = "line_no", size: int = DEFAULT_BUCKET) -> list[C
 
 def site_buckets(chrom: str = "chrom", pos: str = "pos", size: int = DEFAULT_BUCKET) -> list[Column]:
     return [F.col(chrom), F.floor(F.col(pos) / size)]
+
+
+def dense_index_by_range(df: DataFrame, order: list[str], out: str = "idx", start: int = 0,
+                         partitions: int | None = None) -> DataFrame:
+    """``dense_index`` with buckets cut by range partitioning on ``order``.
+
+    The range partitioner samples the keys, so buckets are balanced whatever
+    the keys look like (shared prefixes, clustered values), and its partitions
+    follow the order, so the partition number is a valid bucket. The sample,
+    and so the cut, can vary between runs of an input that comes out of a
+    shuffle, while the index reads the buckets twice (counts, then numbers).
+    The bucketed rows are therefore checkpointed once to the session's shared
+    checkpoint folder, which also cuts the lineage before numbering.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)
+    bucketed = (df.repartitionByRange(n, *order)
+                .withColumn("_range", F.spark_partition_id())
+                .checkpoint(eager=True))
+    return dense_index(bucketed, order, [F.col("_range")], out=out, start=start).drop("_range")
