@@ -54,9 +54,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder of its own, which is then set on the session for later jobs.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if path:
-        return path
+        # DataFrame.checkpoint writes to the context's folder; point it at the
+        # one the session names.
+        sc.setCheckpointDir(path)
+        return sc.getCheckpointDir() or path
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set on this session")
     path = tempfile.mkdtemp(prefix="variantlake-checkpoint-")
