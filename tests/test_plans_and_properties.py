@@ -70,3 +70,14 @@ def test_merge_twice_changes_nothing_more(spark, sf001, scratch):
     assert actions == {"unchanged": first.count()}
     cols = [c for c in first.columns if c != "action"]
     assert again.select(*cols).exceptAll(first.select(*cols)).count() == 0
+
+
+def test_cohort_vcf_counts_add_up_to_the_annotated_rows(spark, sf001):
+    from variantlake.plans import export
+    from variantlake.plans.common import tables
+    recs = export.cohort_vcf_export(spark, sf001)
+    annotated = export.annotated_cohort(tables(spark, sf001)).filter(F.col("chrom").isNotNull())
+    assert recs.agg(F.sum("sample_count")).first()[0] == annotated.count()
+    assert recs.count() == annotated.select("chrom", "pos", "ref", "alt").distinct().count()
+    matched = annotated.filter("clinvar_match").select("chrom", "pos", "ref", "alt").distinct()
+    assert recs.filter("clinvar_match = 1").count() == matched.count()
