@@ -33,11 +33,13 @@ def _rows(df):
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     keys = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes",
-            "spark.sql.adaptive.enabled")
+            "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")
     before = {k: spark.conf.get(k) for k in keys}
     results = {}
     try:
-        for setting in (("2", "128MB", "true"), ("13", "64KB", "false")):
+        # The last setting turns broadcasts off, so every join runs as a shuffle join.
+        for setting in (("2", "128MB", "true", "10MB"), ("13", "64KB", "false", "10MB"),
+                        ("7", "1MB", "true", "-1")):
             for k, v in zip(keys, setting):
                 spark.conf.set(k, v)
             results[setting] = {name: _rows(QUERIES[name](spark, sf001))
@@ -45,9 +47,10 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    first, second = results.values()
-    for name in PARTITION_SENSITIVE:
-        assert first[name] == second[name], name
+    first, *others = results.values()
+    for other in others:
+        for name in PARTITION_SENSITIVE:
+            assert first[name] == other[name], name
 
 
 def test_classes_add_up_to_the_input(spark, sf001):
