@@ -412,3 +412,24 @@ def test_range_index_is_dense_and_ordered_for_shared_prefixes(spark):
     out = dense_index_by_range(keys, ["k"], out="i", start=1, partitions=7).collect()
     got = sorted((r["k"], r["i"]) for r in out)
     assert [i for _, i in got] == list(range(1, 3001))
+
+
+def test_single_file_vcf_is_sorted_with_one_header(spark, scratch):
+    rows = [(i, c, p, "A", "G", i % 2 == 0, f"K={i}", None)
+            for i, (c, p) in enumerate([("chr10", 5), ("2", 9), ("X", 1), ("chr2", 3), ("1", 7)])]
+    df = spark.createDataFrame(rows, "id long, chrom string, pos long, ref string, alt string, "
+                                     "clinvar_match boolean, info string, cat_vcf_id string")
+    path = os.path.join(scratch, "one_file_vcf")
+    vx.write_vcf(vx.cohort_sites(df, "SOMATIC").repartition(3), path, vx.COHORT_HEADER)
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(files) == 1
+    with open(os.path.join(path, files[0])) as fh:
+        body = fh.read().splitlines()
+    assert body[:len(vx.COHORT_HEADER) + 1] == vx.COHORT_HEADER + [vx.COLUMN_LINE]
+    sites = [tuple(line.split("\t")[:2]) for line in body[len(vx.COHORT_HEADER) + 1:]]
+    assert sites == [("chr1", "7"), ("chr2", "3"), ("chr2", "9"), ("chr10", "5"), ("chrX", "1")]
+    empty = os.path.join(scratch, "one_file_empty_vcf")
+    vx.write_vcf(vx.cohort_sites(df.limit(0), "SOMATIC"), empty, vx.COHORT_HEADER)
+    files = [f for f in os.listdir(empty) if f.startswith("part-")]
+    with open(os.path.join(empty, files[0])) as fh:
+        assert fh.read().splitlines() == vx.COHORT_HEADER + [vx.COLUMN_LINE]

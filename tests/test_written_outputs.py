@@ -76,3 +76,17 @@ def test_observation_file_reads_back_as_returned(spark, sf001, scratch):
     assert back.count() == out.count()
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     assert out.filter(F.col("sample_type") != F.trim("sample_type")).count() > 0
+
+
+def test_vcf_exports_read_back_record_for_record(spark, sf001, scratch):
+    from variantlake.plans import export
+    from variantlake.sources.vcf import read_vcf
+    for name, fn in (("cohort", export.cohort_vcf_export), ("sites", export.sites_vcf_export),
+                     ("genotype", export.genotype_vcf_export)):
+        path = os.path.join(scratch, f"{name}_vcf")
+        out = fn(spark, sf001, out_dir=path)
+        records, rejects = read_vcf(spark, path)
+        assert rejects.count() == 0, name
+        assert records.count() == out.count() > 0, name
+        back = records.select("pos", "ref", "alt", "info")
+        assert back.exceptAll(out.select("pos", "ref", "alt", "info")).count() == 0, name

@@ -173,13 +173,26 @@ def vcf_lines(records: DataFrame, prefixed: bool = True, sample: str | None = No
 def write_vcf(records: DataFrame, path: str, header: list[str], shards: int = 1,
               prefixed: bool = True, sample: str | None = None) -> None:
     """Write sorted VCF text: ``shards`` range partitions in genomic order, each a
-    complete VCF with the header. Shard files concatenate into one sorted file."""
+    complete VCF with the header. Shard files concatenate into one sorted file.
+
+    One shard (the default) is written in the JVM: a header row flagged to
+    sort first is added to the lines, and both are sorted into one file. With
+    several shards each partition gets its own header in an Arrow batch step.
+    """
     column_line = COLUMN_LINE + ("\tFORMAT\t" + sample if sample else "")
     head = list(header) + [column_line]
     lines = vcf_lines(records, prefixed, sample)
     keys = [f"_k{i}" for i in range(5)]
-    ranged = lines.repartitionByRange(shards, *keys).sortWithinPartitions(*keys)
     text = "\n".join(head)
+    if shards == 1:
+        head_row = records.sparkSession.range(1).select(F.lit(0).alias("_h"),
+                                                        F.lit(text).alias("line"))
+        body = lines.select(F.lit(1).alias("_h"), *keys, "line")
+        (body.unionByName(head_row, allowMissingColumns=True)
+         .repartition(1).sortWithinPartitions("_h", *keys)
+         .select("line").write.mode("overwrite").text(path))
+        return
+    ranged = lines.repartitionByRange(shards, *keys).sortWithinPartitions(*keys)
 
     def with_header(it):
         import pandas as pd
