@@ -323,7 +323,13 @@ def test_vcf_round_trip_keeps_info(spark, scratch):
     back = {r["pos"]: r for r in vx.read_cohort_summary(parsed).collect()}
     assert back[5]["clinvar_info"] == "A=1;B=x,y" and back[5]["chrom"] == "2"
     assert back[9]["clinvar_match"] == 0 and back[9]["clinvar_info"] is None
-    files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    shard_dirs = sorted(d for d in os.listdir(path) if d.startswith("shard="))
+    assert shard_dirs == ["shard=0", "shard=1"]
+    files = []
+    for d in shard_dirs:
+        parts = [f for f in os.listdir(os.path.join(path, d)) if f.startswith("part-")]
+        assert len(parts) == 1
+        files.append(os.path.join(d, parts[0]))
     for f in files:
         with open(os.path.join(path, f)) as fh:
             body = fh.read().splitlines()
@@ -398,11 +404,13 @@ def test_empty_cohort_writes_a_header_only_vcf(spark, scratch):
                                    "clinvar_match boolean, info string, cat_vcf_id string")
     path = os.path.join(scratch, "empty_vcf")
     vx.write_vcf(vx.cohort_sites(df, "SOMATIC"), path, vx.COHORT_HEADER, shards=3)
-    files = [f for f in os.listdir(path) if f.startswith("part-")]
-    assert len(files) == 1
-    with open(os.path.join(path, files[0])) as fh:
-        body = fh.read().splitlines()
-    assert body == vx.COHORT_HEADER + [vx.COLUMN_LINE]
+    shard_dirs = sorted(d for d in os.listdir(path) if d.startswith("shard="))
+    assert shard_dirs == ["shard=0", "shard=1", "shard=2"]
+    for d in shard_dirs:
+        parts = [f for f in os.listdir(os.path.join(path, d)) if f.startswith("part-")]
+        assert len(parts) == 1
+        with open(os.path.join(path, d, parts[0])) as fh:
+            assert fh.read().splitlines() == vx.COHORT_HEADER + [vx.COLUMN_LINE]
 
 
 def test_range_index_is_dense_and_ordered_for_shared_prefixes(spark):

@@ -172,35 +172,34 @@ def vcf_lines(records: DataFrame, prefixed: bool = True, sample: str | None = No
 
 def write_vcf(records: DataFrame, path: str, header: list[str], shards: int = 1,
               prefixed: bool = True, sample: str | None = None) -> None:
-    """Write sorted VCF text: ``shards`` range partitions in genomic order, each a
-    complete VCF with the header. Shard files concatenate into one sorted file.
-
-    One shard (the default) is written in the JVM: a header row flagged to
-    sort first is added to the lines, and both are sorted into one file. With
-    several shards each partition gets its own header in an Arrow batch step.
+    """Write sorted VCF text with the header, all in the JVM.
+
+    One shard (the default) gives one file: a header row flagged to sort
+    first is added to the lines, and both are sorted into one partition.
+    With several shards the lines are range-partitioned in genomic order,
+    each gets its shard number, one header row is added per shard, and the
+    shards are written to ``shard=<n>`` folders, one complete VCF file each.
+    Concatenated in shard order, their records are in genomic order.
     """
     column_line = COLUMN_LINE + ("\tFORMAT\t" + sample if sample else "")
-    head = list(header) + [column_line]
+    text = "\n".join(list(header) + [column_line])
     lines = vcf_lines(records, prefixed, sample)
     keys = [f"_k{i}" for i in range(5)]
-    text = "\n".join(head)
+    spark = records.sparkSession
     if shards == 1:
-        head_row = records.sparkSession.range(1).select(F.lit(0).alias("_h"),
-                                                        F.lit(text).alias("line"))
+        head_row = spark.range(1).select(F.lit(0).alias("_h"), F.lit(text).alias("line"))
         body = lines.select(F.lit(1).alias("_h"), *keys, "line")
         (body.unionByName(head_row, allowMissingColumns=True)
          .repartition(1).sortWithinPartitions("_h", *keys)
          .select("line").write.mode("overwrite").text(path))
         return
-    ranged = lines.repartitionByRange(shards, *keys).sortWithinPartitions(*keys)
-
-    def with_header(it):
-        import pandas as pd
-        yield pd.DataFrame({"value": [text]})
-        for batch in it:
-            yield batch[["line"]].rename(columns={"line": "value"})
-
-    ranged.mapInPandas(with_header, "value string").write.mode("overwrite").text(path)
+    body = (lines.repartitionByRange(shards, *keys)
+            .select(F.spark_partition_id().alias("shard"), F.lit(1).alias("_h"), *keys, "line"))
+    head_rows = spark.range(shards).select(F.col("id").cast("int").alias("shard"),
+                                           F.lit(0).alias("_h"), F.lit(text).alias("line"))
+    (body.unionByName(head_rows, allowMissingColumns=True)
+     .repartition("shard").sortWithinPartitions("shard", "_h", *keys)
+     .select("shard", "line").write.mode("overwrite").partitionBy("shard").text(path))
 
 
 def read_cohort_summary(records: DataFrame) -> DataFrame:
