@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     # keeping one per core: fewer, fuller tasks.
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Let Spark delete checkpoint data (numbering of new warehouse rows) once
+    # nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
