@@ -97,3 +97,23 @@ def test_stream_ingest_of_lab_exports_is_the_distinct_table(spark, sf001):
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
     assert original.filter("national_id IS NULL").count() > 0
     assert out.filter("national_id IS NULL").count() > 0
+
+
+def test_encoding_is_judged_on_the_whole_file(spark, scratch):
+    from variantlake.sources.delimited import detect_dialects, read_mixed_delimited
+    folder = os.path.join(scratch, "late_latin1")
+    os.makedirs(folder)
+    # Made-up export: plain ASCII rows, then one row written in Latin-1 near the end.
+    rows = [f"{i};Sangre;x" for i in range(300)] + ["300;Líquido pleural;y"]
+    with open(os.path.join(folder, "export.csv"), "wb") as fh:
+        fh.write(("id;sample_type;note\n" + "\n".join(rows) + "\n").encode("latin-1"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        found = [(r["sep"], r["encoding"]) for r in detect_dialects(spark, folder, "*.csv").collect()]
+        out = read_mixed_delimited(spark, folder, "*.csv")
+        last = out.filter("id = '300'").first()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == [(";", "ISO-8859-1")]
+    assert last["sample_type"] == "Líquido pleural" and out.count() == 301

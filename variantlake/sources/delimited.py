@@ -34,20 +34,20 @@ def read_delimited(spark: SparkSession, path: str | list[str], schema: StructTyp
 
 
 def detect_dialects(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Per file: delimiter and encoding, judged from the file's first line.
+    """Per file: delimiter and encoding.
 
     The delimiter is the candidate occurring most often in the header line
-    (comma when none occurs). A file whose first block is not valid UTF-8 is
-    read as Latin-1 (which accepts any byte). One text scan, one row per file.
+    (comma when none occurs). A file that is not valid UTF-8 throughout is
+    read as Latin-1 (which accepts any byte), so a stray byte deep in a large
+    file is not decoded wrongly. One text scan, one row per file.
     """
     lines = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
              .text(folder)
              .select(F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_block_start").alias("block"),
-                     F.monotonically_increasing_id().alias("_pos"), "value")
-             .filter(F.col("block") == 0))
+                     F.monotonically_increasing_id().alias("_pos"), "value"))
     per_file = lines.groupBy("file_path").agg(
-        F.min_by("value", "_pos").alias("first_line"),
+        F.min_by("value", F.struct("block", "_pos")).alias("first_line"),
         F.bool_and(F.is_valid_utf8("value")).alias("utf8"))
     counts = [F.struct((F.size(F.split(F.col("first_line"), "\\" + d if d == "|" else d)) - 1)
                        .alias("n"), F.lit(-i).alias("pref"), F.lit(d).alias("sep"))
