@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from ..sources.tables import read_table
-from . import exact_dedup, language, packing, quality, simhash, warc
+from . import decontaminate, exact_dedup, language, packing, pii, quality, simhash, warc
 from .common import checkpointed, remainder
 
 
@@ -67,8 +67,31 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str,
                      tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each tokenised document lies in sequences of 4096 tokens."""
-    pieces = packing.token_pieces(read_table(spark, folder, "documents"),
-                                  tokenizer_path or packing.default_tokenizer())
+    return packed(read_table(spark, folder, "documents"),
+                  tokenizer_path or packing.default_tokenizer())
+
+
+def packed(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The places of the pieces of ``docs``, with a checksum of their ids."""
+    pieces = packing.token_pieces(docs, tokenizer_path)
     return (packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
             .select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"),
                     "ids_crc32", "sequence_id", "offset"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the place."""
+    return decontaminate.benchmark_matches(read_table(spark, folder, "documents"),
+                                           read_table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of rule-based spans, and all spans."""
+    found = pii.personal_data(read_table(spark, folder, "documents"))
+
+    def count(kind):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in pii.KINDS],
+        F.sha2(pii.joined(F.col("base")), 256).alias("base_sha256"),
+        pii.joined(F.concat("base", "added")).alias("spans"))
