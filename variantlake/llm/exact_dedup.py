@@ -20,10 +20,10 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from . import exchange
 from .common import checkpointed
 
 # Bits of a fingerprint beyond those that number the rows: one text in 2^14 is
@@ -36,34 +36,6 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def golomb_encode(values: np.ndarray) -> tuple[int, bytes, bytes]:
-    """Sorted distinct integers as (bits per remainder, unary quotients, remainders).
-
-    The gaps between neighbours are coded with a power-of-two divisor near
-    their mean. Quotients and remainders are kept apart so that both decode
-    without a loop.
-    """
-    gaps = np.diff(values, prepend=np.uint64(0)).astype(np.uint64)
-    width = max(0, int(math.log2(max(1.0, float(gaps.mean()) * 0.69)))) if len(gaps) else 0
-    ends = np.cumsum((gaps >> np.uint64(width)) + np.uint64(1)).astype(np.int64)
-    unary = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint8)
-    unary[ends - 1] = 1
-    places = np.arange(width - 1, -1, -1, dtype=np.uint64)
-    rest = ((gaps[:, None] >> places) & np.uint64(1)).astype(np.uint8)
-    return width, np.packbits(unary).tobytes(), np.packbits(rest).tobytes()
-
-
-def golomb_decode(n: int, width: int, unary: bytes, rest: bytes) -> np.ndarray:
-    """The ``n`` integers that ``golomb_encode`` packed."""
-    ends = np.flatnonzero(np.unpackbits(np.frombuffer(unary, np.uint8)))[:n] + 1
-    gaps = (np.diff(ends, prepend=0) - 1).astype(np.uint64) << np.uint64(width)
-    if width:
-        bits = np.unpackbits(np.frombuffer(rest, np.uint8), count=n * width)
-        places = np.uint64(1) << np.arange(width - 1, -1, -1, dtype=np.uint64)
-        gaps += bits.reshape(n, width).astype(np.uint64) @ places
-    return np.cumsum(gaps, dtype=np.uint64)
-
-
 def _shortened(hashes: np.ndarray, bits: int) -> np.ndarray:
     return hashes.astype(np.int64).view(np.uint64) >> np.uint64(64 - bits)
 
@@ -74,7 +46,7 @@ def suspects(digests: DataFrame, bits: int, owner_bits: int) -> DataFrame:
     ``digests`` is a checkpointed table of ``sender`` (the partition that read
     the row), ``id`` and ``hash``.
     """
-    shift = np.uint64(bits - owner_bits)
+    shift = bits - owner_bits
 
     def send(batches):
         held = defaultdict(list)
@@ -84,41 +56,17 @@ def suspects(digests: DataFrame, bits: int, owner_bits: int) -> DataFrame:
             for s in np.unique(sender):
                 held[int(s)].append(np.unique(_shortened(hashes[sender == s], bits)))
         for sender, parts in held.items():
-            prints = np.unique(np.concatenate(parts))
-            owners = prints >> shift
-            starts = np.flatnonzero(np.diff(owners, prepend=owners[0] + np.uint64(1)))
-            rows = []
-            for a, b in zip(starts, [*starts[1:], len(prints)], strict=True):
-                width, unary, rest = golomb_encode(prints[a:b] - (owners[a] << shift))
-                rows.append((int(owners[a]), sender, int(b - a), width, unary, rest))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
-                    pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()),
-                    strict=True)],
-                ["owner", "sender", "n", "width", "unary", "rest"])
-
-    def answer(lists: pd.DataFrame) -> pd.DataFrame:
-        decoded = [golomb_decode(r.n, r.width, r.unary, r.rest) for r in lists.itertuples()]
-        every = np.sort(np.concatenate(decoded))
-        shared = np.unique(every[1:][every[1:] == every[:-1]])
-        return pd.DataFrame({
-            "to": lists["sender"], "owner": lists["owner"],
-            "bitmap": [np.packbits(np.isin(d, shared)).tobytes() for d in decoded]})
+            yield exchange.lists(sender, np.unique(np.concatenate(parts)), shift)
 
     def mark(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         prints, at, times = np.unique(_shortened(rows["hash"].to_numpy(), bits),
                                       return_inverse=True, return_counts=True)
-        shared = times > 1
-        owners = prints >> shift
-        for r in answers.itertuples():
-            a, b = np.searchsorted(owners, [r.owner, r.owner + 1])
-            shared[a:b] |= np.unpackbits(np.frombuffer(r.bitmap, np.uint8),
-                                         count=b - a).astype(bool)
-        return rows.loc[shared[at], ["id"]]
-
-    sent = digests.select("sender", "hash").mapInArrow(
-        send, "owner long, sender int, n int, width int, unary binary, rest binary")
-    answers = sent.groupBy("owner").applyInPandas(answer, "to int, owner long, bitmap binary")
+        replies = list(zip(answers["owner"], answers["bitmap"], strict=True))
+        found = exchange.shared(prints, shift, replies) | (times > 1)
+        return rows.loc[found[at], ["id"]]
+
+    sent = digests.select("sender", "hash").mapInArrow(send, exchange.LIST_TYPES)
+    answers = sent.groupBy("owner").applyInPandas(exchange.answer, exchange.ANSWER_TYPES)
     id_type = digests.schema["id"].dataType.simpleString()
     return (digests.groupBy("sender").cogroup(answers.groupBy("to"))
             .applyInPandas(mark, f"id {id_type}"))
@@ -136,7 +84,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text = normalised(F.col(text_col))
     digests = checkpointed(
         docs.select(F.col(id_col).alias("id"), text.alias("text"))
-        .select(F.spark_partition_id().alias("sender"), "id",
+        .select(F.spark_partition_id().cast("long").alias("sender"), "id",
                 F.xxhash64("text").alias("hash"), F.sha2("text", 256).alias("sha")))
     rows, senders = digests.agg(F.count("*"), F.countDistinct("sender")).first()
     owner_bits = max(0, math.ceil(math.log2(max(1, senders))))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from ..sources.tables import read_table
-from . import decontaminate, exact_dedup, language, packing, pii, quality, simhash, warc
+from . import (decontaminate, exact_dedup, language, packing, pii, quality, simhash, suffix_dedup,
+               warc)
 from .common import checkpointed, remainder
 
 
@@ -95,3 +96,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in pii.KINDS],
         F.sha2(pii.joined(F.col("base")), 256).alias("base_sha256"),
         pii.joined(F.concat("base", "added")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    return (suffix_dedup.without_repeats(read_table(spark, folder, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans",
+                    F.sha2("kept", 256).alias("kept_sha256")))
