@@ -14,6 +14,8 @@ hashed buckets, so a length that many documents share is spread over tasks.
 from __future__ import annotations
 
 import os
+import string
+import struct
 from itertools import accumulate
 
 import numpy as np
@@ -26,43 +28,92 @@ from .common import checkpointed
 
 PIECE_TYPES = "piece int, start long, length int, ids binary"
 # Words whose ids a worker remembers; it starts afresh beyond that.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 ROWS_A_BUCKET = 200_000
 
 
+class _Characters(dict):
+    """What a tokenizer turns each letter into before its model sees it, filled on demand."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        text = self.tokenizer.normalizer.normalize_str(chr(code))
+        self[code] = "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        return self[code]
+
+
+class WordIds(dict):
+    """The token ids of single words as packed 32-bit integers, worked out on demand.
+
+    The tokenizer must split text at white space and between letters and punctuation, and treat each
+    letter alike wherever it stands. Then a word's ids are those of its letters and those of the
+    punctuation that follows, so far fewer different strings need encoding. Words of any other make are
+    encoded whole.
+    """
+
+    def __init__(self, tokenizer_path: str):
+        super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark fills the cores
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.letters = _Characters(self.tokenizer)
+        self.parts: dict[str, bytes] = {}
+
+    def _part(self, text: str, letters: bool) -> bytes:
+        key = text.translate(self.letters) if letters else " " + text
+        known = self.parts.get(key)
+        if known is None:
+            ids = ([t.id for t in self.tokenizer.model.tokenize(key)] if letters else
+                   self.tokenizer.encode(text, add_special_tokens=False).ids)
+            known = self.parts[key] = struct.pack(f"<{len(ids)}I", *ids)
+        return known
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        stem = text.rstrip(string.punctuation)
+        if not stem.isalpha():
+            ids = self._part(text, False)
+        elif len(stem) == len(text):
+            ids = self._part(stem, True)
+        else:
+            ids = self._part(stem, True) + self._part(text[len(stem):], False)
+        self[word] = ids
+        return ids
+
+    def of(self, text: bytes) -> bytes:
+        """The ids of a whole text."""
+        ids = b"".join(map(self.__getitem__, text.split()))
+        for known in (self, self.parts):
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+        return ids
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows of (id, piece, start, length, ids): each text's token ids, cut at ``capacity``.
 
     ``ids`` holds little-endian unsigned 32-bit integers. ``end_id`` ends each
-    document; a null or empty text is that one id. The tokenizer must split
-    at ASCII white space, so that the ids of a text are those of its words.
+    document; a null or empty text is that one id. ``WordIds`` says which
+    tokenizers this works for.
     """
     def tokenize(batches):
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        end = np.uint32(end_id).tobytes()
-        known: dict[bytes, bytes] = {}
+        ids_of = WordIds(tokenizer_path).of
+        end = struct.pack("<I", end_id)
         for batch in batches:
             out = [[], [], [], [], []]
             names, texts = batch.column("id"), batch.column("text").cast(pa.binary())
             for i in range(batch.num_rows):
-                words = (texts[i].as_py() or b"").split()
-                new = [w for w in dict.fromkeys(words) if w not in known]
-                if new:
-                    if len(known) > REMEMBERED_WORDS:
-                        known.clear()
-                        new = list(dict.fromkeys(words))
-                    for w, e in zip(new, tokenizer.encode_batch_fast(
-                            [w.decode() for w in new], add_special_tokens=False), strict=True):
-                        known[w] = np.array(e.ids, "<u4").tobytes()
-                ids = b"".join([known[w] for w in words] + [end])
+                ids = ids_of(texts[i].as_py() or b"") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     for column, value in zip(out, (i, piece, at // 4, len(part) // 4, part),
                                              strict=True):
                         column.append(value)
-                if len(out[0]) >= 2000:
+                if len(out[0]) >= 1000:
                     yield _pieces(names, out)
                     out = [[], [], [], [], []]
             yield _pieces(names, out)
