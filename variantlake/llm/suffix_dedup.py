@@ -77,7 +77,8 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     far, near = (at[i] - window[i] for i in (first, last))
     full = ~np.uint64(0)
     mask = full >> (63 - far + near).astype(np.uint64) << near.astype(np.uint64)
-    return at[first], grams[at[first]], mask
+    # Anchors have small hashes; another product spreads them over the owners of fingerprints.
+    return at[first], grams[at[first]] * np.uint64(_FACTOR), mask
 
 
 def _common(rows: np.ndarray) -> np.ndarray:
