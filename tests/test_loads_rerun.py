@@ -14,8 +14,8 @@ def _count(spark, path):
 def test_loads_twice_append_once(spark, sf001, scratch):
     cases = [
         (loads.load_patients, "patients", ["national_id"], "patient_id"),
-        (loads.load_samples, "samples", ["national_id", "collected_on"], "sample_id"),
-        (loads.load_reports, "reports", ["national_id", "analysis_type", "sample_id"], "report_id"),
+        (loads.load_samples, "samples", ["sample_id"], "sample_id"),
+        (loads.load_reports, "reports", ["report_id"], "report_id"),
         (loads.link_findings_to_reports, "links", ["id", "report_id"], None),
     ]
     for fn, name, key, id_col in cases:

@@ -17,6 +17,7 @@ from .plans import catalog, evidence, export, frequency, keys, loads, quality, s
 QUERIES = {
     "extract_observations": warehouse.extract_observations,
     "classify_and_split_cohorts": warehouse.classify_and_split_cohorts,
+    "cohort_qc_summary": warehouse.cohort_qc_summary,
     "extract_tumor_observations": warehouse.extract_tumor_observations,
     "clean_nulls": warehouse.clean_nulls,
     "classify_by_sample": warehouse.classify_by_sample,

@@ -17,6 +17,7 @@ META_FIELDS = ("tumor_type", "sex", "age", "neighborhood")
 SEX_CODES = ("m", "f")
 AGE_MIN, AGE_MAX = 0, 100
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 NULL_RULE = "Valores Nulos (NaN)"
 SEX_RULE = "Categoría Inválida"
 AGE_RULE = "Rango Inválido (Edad)"
@@ -29,7 +30,8 @@ def _sex_invalid(df: DataFrame):
 
 
 def _age_invalid(df: DataFrame):
-    age = F.col("age").try_cast("double")
+    # A cast alone would also take "nan" and "150d" for numbers.
+    age = F.when(F.col("age").rlike(NUMBER), F.col("age").try_cast("double"))
     return age.isNotNull() & ((age < AGE_MIN) | (age > AGE_MAX))
 
 
@@ -110,7 +112,7 @@ def completeness_profile(df: DataFrame) -> DataFrame:
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"))
                for i, c in enumerate(cols)]
     long = agg.select("_rows", F.inline(F.array(*entries)))
-    pct = F.round(((F.col("_rows") - F.col("null_count")) * 100.0 / F.col("_rows"))
+    pct = F.round(((F.col("_rows") - F.col("null_count")) * 100.0 / F.nullif(F.col("_rows"), F.lit(0)))
                   .cast("decimal(38,10)"), 2).cast("double")
     long = long.withColumn("pct_complete", pct)
     hint = F.lit(None).cast("string")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.contigs import canonical_contig, contig_rank, prefixed_contig
 from ..functions.sites import SITE
 from ..functions.text import strip_ws
-from .ordering import dense_index, line_buckets
 
 SITE_COLS = list(SITE)
 
@@ -29,8 +28,7 @@ def subset_catalog(lines: DataFrame, n: int = 10000) -> DataFrame:
     records = lines.filter(is_record)
     first = records.agg(F.min("line_no")).scalar()
     header = lines.filter(is_header & (first.isNull() | (F.col("line_no") < first)))
-    kept = (dense_index(records, ["line_no"], line_buckets(), out="_i")
-            .filter(F.col("_i") < n).drop("_i"))
+    kept = records.orderBy("line_no").limit(n)
     return header.unionByName(kept).select("line_no", "line")
 
 
@@ -53,11 +51,18 @@ def _flatten_ws(col: Column) -> Column:
     return F.regexp_replace(col, r"[\t\r\n]", " ")
 
 
-def cohort_sites(annotated: DataFrame, label: str, order: str = "id") -> DataFrame:
+def _row_order(rows: DataFrame, order: str) -> Column:
+    """Order of a site's rows: by ``order``, then by the line of the catalogue record."""
+    ties = [F.col("cat_line_no")] if "cat_line_no" in rows.columns else []
+    return F.struct(F.col(order), *ties)
+
+
+def cohort_sites(annotated: DataFrame, label: str, order: str = "id",
+                 weight: str | None = None) -> DataFrame:
     """One VCF record per site of an annotated cohort.
 
     Input columns: site, ``id``, ``clinvar_match``, ``info``, optional
-    ``clinvar_id`` and ``cat_vcf_id``. Per site: row count, any catalogue
+    ``clinvar_id`` and ``cat_vcf_id``. Per site: row count (or the sum of ``weight``), any catalogue
     match as 0/1, the first non-null INFO (first by ``order``) and an ID from
     the first row: its catalogue id, else ``var_<id>``, else '.'.
     INFO: ``SAMPLE_COUNT;CLINVAR_MATCH;SOURCE;CLINVAR_INFO`` (the nested INFO
@@ -68,11 +73,12 @@ def cohort_sites(annotated: DataFrame, label: str, order: str = "id") -> DataFra
     rid = F.coalesce(cat_id, own_id, F.concat(F.lit("var_"), F.col(order).cast("string")),
                      F.lit("."))
     rows = annotated.filter(F.col("chrom").isNotNull()).withColumn("_rid", rid)
+    first = _row_order(rows, order)
     agg = rows.groupBy(*SITE_COLS).agg(
-        F.count(F.lit(1)).alias("sample_count"),
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("sample_count"),
         F.max(F.col("clinvar_match").cast("int")).alias("clinvar_match"),
-        F.min_by("_rid", F.col(order)).alias("vcf_id"),
-        F.min_by("info", F.when(F.col("info").isNotNull(), F.col(order))).alias("clinvar_info"))
+        F.min_by("_rid", first).alias("vcf_id"),
+        F.min_by("info", F.when(F.col("info").isNotNull(), first)).alias("clinvar_info"))
     info = F.concat_ws(";",
                        F.concat(F.lit("SAMPLE_COUNT="), F.col("sample_count").cast("string")),
                        F.concat(F.lit("CLINVAR_MATCH="), F.col("clinvar_match").cast("string")),
@@ -99,7 +105,7 @@ def unique_sites(rows: DataFrame, order: str = "id") -> DataFrame:
     payload = F.struct(*[as_text(c).alias(c) for _, c in present]) if present \
         else F.struct(F.lit(None).cast("string").alias("_none"))
     first = (rows.filter(F.col("chrom").isNotNull())
-             .groupBy(*SITE_COLS).agg(F.min_by(payload, F.col(order)).alias("_f")))
+             .groupBy(*SITE_COLS).agg(F.min_by(payload, _row_order(rows, order)).alias("_f")))
     parts = [F.when(F.col("_f." + c).isNotNull(),
                     F.concat(F.lit(k + "="), percent_encode(_flatten_ws(F.col("_f." + c)))
                              if c == "info" else F.col("_f." + c)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.sites import canonical_site
 from ..operators.extract import extract_observations
+from ..operators.joins import left_join_spreading_nulls
 from ..sources.tables import Tables
 from ..sources.vcf import CLINICAL_CATALOG, catalog_records
 
@@ -25,6 +26,14 @@ def report_rows(t: Tables) -> DataFrame:
             .select("id", "report_id", "sample_id", "sample_type"))
 
 
+def all_report_rows(t: Tables) -> DataFrame:
+    """Like ``report_rows``, but a link stays when its report or sample is unknown."""
+    linked = (t.variant_reports.select("id", "report_id")
+              .join(t.reports.select("report_id", "sample_id"), "report_id", "left"))
+    return left_join_spreading_nulls(linked, t.samples.select("sample_id", "sample_type"),
+                                     "sample_id")
+
+
 def variant_sites(t: Tables) -> DataFrame:
     """``id, chrom, pos, ref, alt`` of every variant, the site canonical or all null."""
     return canonical_site(t.variants.select("id", "chrom", "pos", "ref", "alt"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import classify as cls
 from ..operators import evidence as ev
 from ..operators.joins import left_join_skewed_right
-from .common import report_rows, tables
+from .common import all_report_rows, tables
 
 
 def _keys(t) -> DataFrame:
@@ -45,7 +45,7 @@ def somatic_evidence_classification(spark: SparkSession, folder: str) -> DataFra
     """
     t = tables(spark, folder)
     ve = variant_evidence(t)
-    rows = report_rows(t).select("id", "report_id", "sample_type")
+    rows = all_report_rows(t).select("id", "report_id", "sample_type")
     obs = left_join_skewed_right(ve, rows, "id", left_keys=t.variants, keys_never_null=True)
     out = cls.classify_with_evidence(obs)
     return out.select("id", "report_id", "description", "gene", "sample_type", "sample_class",

@@ -4,14 +4,20 @@ Each load reads the warehouse tables of ``folder``. With an output folder it
 also appends what is new to that table folder. Rows an earlier run already
 appended there count as loaded, and new ids are numbered above the maximum
 of both, so a rerun, or a run after a stop, appends nothing twice.
+
+Appended rows have the columns and types of the warehouse table. What a table has no column
+for, such as whose a report without a sample is, is kept in a hidden folder ``_keys`` inside
+the output folder, which readers of the table skip. Keys are written before the
+rows; keys whose row is missing after a stop are ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import loads as ld
+from ..session import checkpoint_dir
 from ..sources.tables import path_exists
 from .common import tables
 
@@ -23,6 +29,35 @@ def _appended(spark: SparkSession, out_dir: str | None, columns: list[str]) -> D
     return spark.read.parquet(out_dir).select(*columns)
 
 
+def _date(text) -> Column:
+    """ISO or dd/mm/yyyy text as a date, else null."""
+    return F.regexp_replace(text, r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})\s*$", "$3-$2-$1").try_cast("date")
+
+
+def _as_table(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """``rows`` with the columns and types of the warehouse table ``table``."""
+    return rows.select(*[
+        (_date(F.col(f.name)) if f.dataType.typeName() == "date"
+         else F.col(f.name).cast(f.dataType)).alias(f.name) for f in table.schema])
+
+
+def _append_keyed(rows: DataFrame, table: DataFrame, out_dir: str, id_col: str,
+                  key: list[str]) -> None:
+    """Append numbered ``rows`` to the table folder, their natural keys first."""
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()  # both writes must see the same ids
+    ld.append_table(rows.select(id_col, *key), f"{out_dir}/_keys")
+    ld.append_table(_as_table(rows, table), out_dir)
+
+
+def _keyed(spark: SparkSession, out_dir: str, id_col: str, key: list[str]) -> DataFrame | None:
+    """Natural keys of rows that earlier runs appended to ``out_dir``."""
+    if not path_exists(spark, f"{out_dir}/_keys"):
+        return None
+    return (spark.read.parquet(f"{out_dir}/_keys").select(id_col, *key)
+            .join(spark.read.parquet(out_dir).select(id_col), id_col, "left_semi").select(*key))
+
+
 def load_patients(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Patients of the lab exports, known ones with their ids and new ones numbered.
 
@@ -36,10 +71,11 @@ def load_patients(spark: SparkSession, folder: str, out_dir: str | None = None)
         known = (known.select("patient_id", "national_id",
                               *[F.col(c).cast("string").alias(c) for c in ld.PATIENT_FIELDS],
                               "address_id")
-                 .unionByName(done))
+                 .unionByName(done.withColumns({c: F.col(c).cast("string")
+                                                for c in ld.PATIENT_FIELDS})))
     out = ld.load_patients(t.lab_exports, t.addresses, known)
     if out_dir:
-        ld.append_table(out.filter("is_new").drop("is_new"), out_dir)
+        ld.append_table(_as_table(out.filter("is_new"), t.patients), out_dir)
     return out.select("patient_id", "national_id", "first_name", "last_name", "birth_date",
                       "sex", "insurer", "address_id", "is_new")
 
@@ -53,15 +89,19 @@ def load_samples(spark: SparkSession, folder: str, out_dir: str | None = None) -
     out = ld.load_samples(t.lab_exports, t.patients)
     if out_dir:
         loaded = t.samples.join(t.patients.select("patient_id", "national_id"), "patient_id") \
-            .select("national_id", F.col("collected_on").cast("string").alias("collected_on"))
+            .select("national_id", F.col("collected_on").cast("string").alias("day"))
         ids = t.samples.select("sample_id")
-        done = _appended(spark, out_dir, ["national_id", "collected_on", "sample_id"])
+        done = _appended(spark, out_dir, ["sample_id"])
         if done is not None:
-            loaded = loaded.unionByName(done.select("national_id", "collected_on"))
-            ids = ids.unionByName(done.select("sample_id"))
-        new = ld.only_new(out, loaded, ["national_id", "collected_on"])
-        ld.append_table(ld.assign_ids(new, ids, "sample_id", ["national_id", "collected_on"]),
-                        out_dir)
+            ids = ids.unionByName(done)
+        keys = _keyed(spark, out_dir, "sample_id", ["national_id", "day"])
+        if keys is not None:
+            loaded = loaded.unionByName(keys)
+        # The table holds dates, so a day counts once however the exports spell it.
+        day = F.coalesce(_date(F.col("collected_on")).cast("string"), F.col("collected_on"))
+        new = ld.only_new(out.withColumn("day", day), loaded, ["national_id", "day"])
+        new = ld.assign_ids(new, ids, "sample_id", ["national_id", "collected_on"])
+        _append_keyed(new, t.samples, out_dir, "sample_id", ["national_id", "day"])
     return out
 
 
@@ -77,9 +117,16 @@ def load_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -
         done = _appended(spark, out_dir, ["sample_id", "analysis_type", "report_id"])
         if done is not None:
             loaded = loaded.unionByName(done)
-        new = ld.only_new(out, loaded, ["sample_id", "analysis_type"])
-        ld.append_table(ld.assign_ids(new, loaded, "report_id",
-                                      ["national_id", "analysis_type", "sample_id"]), out_dir)
+        # A sample tells whose a report is; without one, only the kept key does.
+        key = ["national_id", "analysis_type"]
+        new = ld.only_new(out.filter("sample_id IS NOT NULL"),
+                          loaded.filter("sample_id IS NOT NULL"), ["sample_id", "analysis_type"])
+        loose = out.filter("sample_id IS NULL")
+        keys = _keyed(spark, out_dir, "report_id", [*key, "sample_id"])
+        if keys is not None:
+            loose = ld.only_new(loose, keys.filter("sample_id IS NULL"), key)
+        new = ld.assign_ids(new.unionByName(loose), loaded, "report_id", [*key, "sample_id"])
+        _append_keyed(new, t.reports, out_dir, "report_id", [*key, "sample_id"])
     return out
 
 

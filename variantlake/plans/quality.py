@@ -47,7 +47,7 @@ CLINICAL_SPEC = [
     {"name": "last_name", "aliases": ["apellido"]},
     {"name": "birth_date", "aliases": ["fecha_nacimiento"]},
     {"name": "sex", "aliases": ["sexo"]},
-    {"name": "age", "aliases": ["edad"], "type": "int"},
+    {"name": "age", "aliases": ["edad"], "type": "double"},
     {"name": "insurer", "aliases": ["obra_social"]},
     {"name": "nationality", "aliases": ["nacionalidad"]},
     {"name": "vital_status", "aliases": ["estado_vital"]},

@@ -12,7 +12,7 @@ from ..functions.sites import SITE, site_id
 from ..operators import classify as cls
 from ..operators import extract as ex
 from ..operators import genes
-from ..operators.annotate import annotate_clinical
+from ..operators.annotate import annotate_clinical, flag_qc_sites, significance_sites
 from ..sources.delimited import write_delimited
 from .common import clinical_records, complete, observations, report_rows, tables, variant_sites
 
@@ -45,6 +45,23 @@ def classify_and_split_cohorts(spark: SparkSession, folder: str,
     return qc
 
 
+def cohort_qc_summary(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Quality per origin class: rows at sites of the QC list, mean quality and allele fraction.
+
+    A class needs review when over 5% of its rows are flagged. With
+    ``out_dir`` the summary is also written there.
+    """
+    t = tables(spark, folder)
+    bad = significance_sites(clinical_records(t), "not_provided")
+    measures = (flag_qc_sites(variant_sites(t), bad).select("id", "qc_flag")
+                .join(t.variants.select("id", F.col("qual").alias("call_quality")), "id"))
+    rows = cls.classify_by_sample(observations(t)).select("id", "origin", "allele_fraction")
+    out = cls.cohort_qc_summary(rows.join(measures, "id"), qc_flag="qc_flag", qual="call_quality")
+    if out_dir:
+        write_delimited(out, out_dir)
+    return out
+
+
 def extract_tumor_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Observations with tumour type, ICD-10 code, sample and significance, sorted."""
     t = tables(spark, folder)

@@ -36,26 +36,30 @@ def read_delimited(spark: SparkSession, path: str | list[str], schema: StructTyp
 def detect_dialects(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Per file: delimiter and encoding.
 
-    The delimiter is the candidate occurring most often in the header line
-    (comma when none occurs). A file that is not valid UTF-8 throughout is
+    The delimiter is the candidate that cuts most lines into the same number
+    of fields, quoted text aside (comma when none occurs). A file that is not valid UTF-8 throughout is
     read as Latin-1 (which accepts any byte), so a stray byte deep in a large
     file is not decoded wrongly. One text scan, one row per file.
     """
     lines = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
              .text(folder)
-             .select(F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_block_start").alias("block"),
-                     F.monotonically_increasing_id().alias("_pos"), "value"))
-    per_file = lines.groupBy("file_path").agg(
-        F.min_by("value", F.struct("block", "_pos")).alias("first_line"),
-        F.bool_and(F.is_valid_utf8("value")).alias("utf8"))
-    counts = [F.struct((F.size(F.split(F.col("first_line"), "\\" + d if d == "|" else d)) - 1)
-                       .alias("n"), F.lit(-i).alias("pref"), F.lit(d).alias("sep"))
-              for i, d in enumerate(DELIMITERS)]
-    best = F.array_max(F.array(*counts))
+             .select(F.col("_metadata.file_path").alias("file_path"), "value"))
+    bare = F.regexp_replace("value", '"[^"]*"', "")
+    cuts = F.array(*[F.struct((F.length(bare) - F.length(F.replace(bare, F.lit(d), F.lit(""))))
+                              .alias("n"), F.lit(-i).alias("pref"), F.lit(d).alias("sep"))
+                     for i, d in enumerate(DELIMITERS)])
+    # Lines that agree on a count, then the best-supported count of each file.
+    alike = (lines.select("file_path", F.is_valid_utf8("value").alias("utf8"),
+                          F.explode(cuts).alias("c"))
+             .groupBy("file_path", "c").agg(F.count(F.lit(1)).alias("lines"),
+                                            F.bool_and("utf8").alias("utf8")))
+    support = F.struct(F.when(F.col("c.n") > 0, F.col("lines")).otherwise(0).alias("lines"),
+                       F.col("c.n").alias("n"), F.col("c.pref").alias("pref"))
+    per_file = alike.groupBy("file_path").agg(
+        F.max_by("c", support).alias("best"), F.bool_and("utf8").alias("utf8"))
     return per_file.select(
         "file_path",
-        F.when(best.getField("n") > 0, best.getField("sep")).otherwise(F.lit(",")).alias("sep"),
+        F.when(F.col("best.n") > 0, F.col("best.sep")).otherwise(F.lit(",")).alias("sep"),
         F.when(F.col("utf8"), F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1")).alias("encoding"))
 
 
