@@ -86,12 +86,12 @@ def test_delimited_round_trip_keeps_white_space(spark, scratch):
 
 
 def test_stream_ingest_of_lab_exports_is_the_distinct_table(spark, sf001):
-    from variantlake.plans.streaming import STREAM_COLUMNS, lab_export_stream_ingest
+    from variantlake.plans.streaming import lab_export_stream_ingest
     out = lab_export_stream_ingest(spark, sf001)
     original = spark.read.parquet(os.path.join(sf001, "lab_exports.parquet"))
-    want = (original.select(*STREAM_COLUMNS).distinct()
+    want = (original.select(*spark.read.parquet(os.path.join(sf001, "lab_exports.parquet")).columns).distinct()
             .withColumn("exported_at", F.col("exported_at").cast("timestamp")))
-    assert out.columns == STREAM_COLUMNS
+    assert out.columns == spark.read.parquet(os.path.join(sf001, "lab_exports.parquet")).columns
     assert out.schema["exported_at"].dataType.simpleString() == "timestamp"
     assert out.count() == original.select("export_file", "row_no").distinct().count()
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import state_dir
+from ..sources.tables import is_folder, table_path
 from ..streaming.lab_exports import ingest_lab_exports
 
-STREAM_COLUMNS = ["export_file", "row_no", "exported_at", "national_id", "description",
-                  "sample_type", "collected_on"]
-
 
 def lab_export_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated lab export rows after a restartable streaming ingest.
 
-    Progress and the table live below the session's ``spark.checkpoint.dir``.
+    Progress and the table live below the folder that ``spark.checkpoint.dir`` names, where
+    the next session finds them. The table may be one file or a folder of part files.
     """
-    table = ingest_lab_exports(spark, folder, checkpoint_dir(spark), pattern="lab_exports.parquet")
+    path = table_path(folder, "lab_exports")
+    source, pattern = (path, "*.parquet") if is_folder(spark, path) else (folder, "lab_exports.parquet")
+    table = ingest_lab_exports(spark, source, state_dir(spark), pattern=pattern)
     # Export times are stored without a zone; they are read as session-time
     # timestamps (UTC in this package's sessions), keeping every value.
-    return table.select(*STREAM_COLUMNS).withColumn(
-        "exported_at", F.col("exported_at").cast("timestamp"))
+    return table.withColumn("exported_at", F.col("exported_at").cast("timestamp"))

@@ -70,3 +70,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     path = tempfile.mkdtemp(prefix="variantlake-checkpoint-")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
+
+
+def state_dir(spark: SparkSession) -> str:
+    """The folder for progress that later sessions go on from.
+
+    Spark gives each session its own subfolder for checkpoints; this is the
+    folder above, as ``spark.checkpoint.dir`` names it.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)

@@ -7,7 +7,8 @@ the target table:
 
 * within the batch, copies collapse with ``dropDuplicates`` on the key;
 * against the table, a ``left_anti`` join on the key, reading only the
-  ``export_file`` partitions the batch touches (partition pruning).
+  table's folders that the batch touches. Export files are hashed to a fixed
+  number of folders, so their number doesn't grow with the data.
 
 Progress is kept in a checkpoint, so after a stop the stream resumes with the
 next unprocessed files. A batch replayed after a failure finds its rows
@@ -22,15 +23,25 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from ..sources.tables import path_exists
 
 KEY = ["export_file", "row_no"]
+BUCKET = "file_bucket"
+BUCKETS = 64
+
 
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    """Rows with the folder of the table that their export file belongs to."""
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64("export_file"), F.lit(BUCKETS)).cast("int"))
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+
+def read_ingested(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The table, with ``schema`` given so that no value is taken for a number."""
+    return (spark.read.schema(StructType([*schema.fields, StructField(BUCKET, IntegerType())]))
+            .parquet(table_path))
 
 
 def upsert_batch(table_path: str):
@@ -38,14 +49,13 @@ def upsert_batch(table_path: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(KEY)
-        if _table_exists(spark, table_path):
-            # Joining on the partition column lets dynamic partition pruning
-            # read only the export_file folders present in this batch.
-            existing = (spark.read.parquet(table_path).select(*KEY)
-                        .join(rows.select("export_file").distinct(), "export_file", "left_semi"))
+        rows = _with_bucket(batch.dropDuplicates(KEY))
+        if path_exists(spark, table_path):
+            touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+            existing = (read_ingested(spark, table_path, batch.schema)
+                        .filter(F.col(BUCKET).isin(touched)).select(*KEY))
             rows = rows.join(existing, KEY, "left_anti")
-        rows.write.mode("append").partitionBy("export_file").parquet(table_path)
+        rows.write.mode("append").partitionBy(BUCKET).parquet(table_path)
 
     return run
 
@@ -79,4 +89,5 @@ def ingest_lab_exports(spark: SparkSession, source_dir: str, base: str,
     table = os.path.join(folder, "table")
     query = start_ingest(spark, source_dir, table, os.path.join(folder, "checkpoint"), pattern)
     query.awaitTermination()
-    return spark.read.parquet(table)
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
+    return read_ingested(spark, table, schema).drop(BUCKET)
