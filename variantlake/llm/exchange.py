@@ -7,6 +7,7 @@ An owner answers every list with a bitmap of the fingerprints that another list
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -50,7 +51,7 @@ def lists(sender: int, prints: np.ndarray, shift: int) -> pa.RecordBatch:
     starts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1])[:len(prints)])
     rows = [(int(owners[a]), sender, int(b - a),
              *golomb_encode(prints[a:b] - (owners[a] << np.uint64(shift))))
-            for a, b in zip(starts, [*starts[1:], len(prints)], strict=True)]
+            for a, b in pairwise([*starts, len(prints)])]
     types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
     columns = zip(*rows, strict=True) if rows else [[]] * len(types)
     return pa.RecordBatch.from_arrays(
