@@ -75,12 +75,15 @@ def test_merge_twice_changes_nothing_more(spark, sf001, scratch):
     assert again.select(*cols).exceptAll(first.select(*cols)).count() == 0
 
 
-def test_cohort_vcf_counts_add_up_to_the_annotated_rows(spark, sf001):
+def test_cohort_vcf_counts_add_up_to_the_cohort_s_rows(spark, sf001):
     from variantlake.plans import export
     from variantlake.plans.common import tables
+    from variantlake.plans.warehouse import cohort_rows_per_variant
     recs = export.cohort_vcf_export(spark, sf001)
-    annotated = export.annotated_cohort(tables(spark, sf001)).filter(F.col("chrom").isNotNull())
-    assert recs.agg(F.sum("sample_count")).first()[0] == annotated.count()
+    t = tables(spark, sf001)
+    annotated = (export.annotated_cohort(t).filter(F.col("chrom").isNotNull())
+                 .join(cohort_rows_per_variant(t), "id"))
+    assert recs.agg(F.sum("sample_count")).first()[0] == annotated.agg(F.sum("_rows")).first()[0]
     assert recs.count() == annotated.select("chrom", "pos", "ref", "alt").distinct().count()
     matched = annotated.filter("clinvar_match").select("chrom", "pos", "ref", "alt").distinct()
     assert recs.filter("clinvar_match = 1").count() == matched.count()
