@@ -18,9 +18,13 @@ from variantlake.sources.tables import read_table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject."""
+    """Documents that the quality classifier doesn't reject.
+
+    Rows that repeat an id stay together if any of them passes; rows without an id stay.
+    """
     scores = queries.quality_scores(docs, read_table(spark, folder, "labels"))
-    rejected = scores.filter("score < 0.5").select(F.col("doc_id").alias("rejected"))
+    rejected = (scores.groupBy(F.col("doc_id").alias("rejected")).agg(F.max("score").alias("best"))
+                .filter("best < 0.5"))
     return docs.join(rejected, docs["doc_id"] == rejected["rejected"], "left_anti")
 
 
@@ -35,7 +39,7 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; rows without an id stay."""
     return decontaminate.without_benchmark_items(docs, read_table(spark, folder, "benchmark"))
 
 

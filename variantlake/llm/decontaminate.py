@@ -2,9 +2,9 @@
 
 A document is read in windows as long as the benchmark item they might hold.
 Each window gets a SimHash over its words; windows and items meet in an index of Hamming
-blocks. With one block more than the radius, two fingerprints within the radius
-agree on at least one block, so the index misses none of them. What it proposes is verified by
-an exact weighted similarity of five-word shingles.
+blocks. Fingerprints within the radius differ in one of the four blocks by a quarter of it at
+most. Items are entered under all values that near their own, so the index misses none of them.
+What it proposes is verified by an exact weighted similarity of five-word shingles.
 
 A window without any shingle of an item can't pass the verification. Windows are
 therefore only laid where a document has such a shingle, at the place that lines up with it.
@@ -22,6 +22,7 @@ from .common import checkpointed
 
 SHINGLE = 5
 BITS = 64
+BLOCKS = 4
 # Item shingles up to this number are sent to every executor (some 100 MB); more are shuffled.
 BROADCAST_SHINGLES = 2_000_000
 
@@ -42,21 +43,22 @@ def _hashes(tokens: Column) -> Column:
                        lambda i: F.xxhash64(F.slice(tokens, i, SHINGLE)))
 
 
-def fingerprinted(texts: DataFrame, key: str, tokens: str) -> DataFrame:
-    """``texts`` with ``fp``: a bit is set if it is set in over half of the words' hashes."""
+def fingerprints(texts: DataFrame) -> DataFrame:
+    """(key, n, fp) of texts with ``tokens``: a bit is set if over half of the words' hashes set it."""
     # Two counters to a sum: bit k in the low half, bit k+32 in the high half.
     lanes = F.lit(0x0000000100000001)
-    word = texts.select(key, F.explode(tokens).alias("w")).select(key, F.xxhash64("w").alias("h"))
-    sums = word.groupBy(key).agg(F.count("*").alias("n"), *[
+    word = (texts.select("key", "n", F.explode("tokens").alias("w"))
+            .select("key", "n", F.xxhash64("w").alias("h")))
+    sums = word.groupBy("key", "n").agg(F.count("*").alias("words"), *[
         F.sum(F.shiftrightunsigned("h", k).bitwiseAND(lanes)).alias(f"s{k}") for k in range(32)])
     fp = F.lit(0).cast("long")
     for k in range(32):
         low, high = F.col(f"s{k}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(f"s{k}", 32)
         for count, bit in ((low, k), (high, k + 32)):
             value = (1 << bit) - (1 << 64 if bit == 63 else 0)
-            fp = fp.bitwiseOR(F.when(count * 2 > F.col("n"), F.lit(value).cast("long"))
+            fp = fp.bitwiseOR(F.when(count * 2 > F.col("words"), F.lit(value).cast("long"))
                               .otherwise(F.lit(0).cast("long")))
-    return texts.join(sums.select(key, fp.alias("fp")), key)
+    return sums.select("key", "n", fp.alias("fp"))
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -66,21 +68,31 @@ def similarity(a: Column, b: Column) -> Column:
     return weight(F.array_intersect(a, b)) / F.greatest(weight(F.array_union(a, b)), F.lit(1))
 
 
-def _blocks(fp: Column, radius: int) -> Column:
-    """The fingerprint cut into radius + 1 numbered blocks."""
-    cuts = [BITS * k // (radius + 1) for k in range(radius + 2)]
-    return F.array(*[F.shiftrightunsigned(fp, a).bitwiseAND(F.lit((1 << b - a) - 1))
-                     for a, b in zip(cuts, cuts[1:], strict=False)])
+def _by_block(prints: DataFrame) -> DataFrame:
+    """A row for each numbered block of each fingerprint, with its value."""
+    size = BITS // BLOCKS
+    return prints.select("*", F.posexplode(F.array(*[
+        F.shiftrightunsigned("fp", size * k).bitwiseAND(F.lit((1 << size) - 1))
+        for k in range(BLOCKS)])).alias("block", "value"))
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, radius: int = 7, threshold: float = 0.8,
+def _near_values(blocks: DataFrame, radius: int) -> DataFrame:
+    """``blocks`` under every value that differs in a block's part of ``radius`` bits at most."""
+    flips = [x for x in range(1 << BITS // BLOCKS) if x.bit_count() <= radius // BLOCKS]
+    return (blocks.withColumn("flip", F.explode(F.lit(flips)))
+            .withColumn("value", F.col("value").bitwiseXOR(F.col("flip").cast("long"))).drop("flip"))
+
+
+def benchmark_matches(docs: DataFrame, items: DataFrame, radius: int = 15, threshold: float = 0.8,
                       id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
                       item_text_col: str = "text") -> DataFrame:
     """Which items occur in which documents: (id, item id, start_word, n_words, similarity).
 
     One row per document and item, with its most similar window; ``start_word`` counts from 0.
+    Windows are as long as the item and hold at least one shingle at the place it has there.
     Texts are compared by their words in lower case, punctuation aside. Null and wordless texts
-    match nothing. Repeated items are reported under each id, and rows that repeat a document's
+    match nothing. Words replaced in a row change up to some ten bits where the similarity is still
+    at the threshold, which the default radius allows for. Repeated items are reported under each id, and rows that repeat a document's
     id are searched as one document with several texts. Rows with a null id are skipped, since a
     match couldn't name them. Other columns are ignored.
     """
@@ -89,7 +101,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, radius: int = 7, thresh
               .filter(F.size("tokens") > 0)
               .select("item", "tokens", F.size("tokens").alias("n"),
                       F.xxhash64("item", "tokens").alias("key")).dropDuplicates(["key"]))
-    wanted = checkpointed(fingerprinted(wanted, "key", "tokens").drop("key"))
+    wanted = checkpointed(wanted.join(fingerprints(wanted), ["key", "n"]))
     # Where in an item of n words a shingle stands: what lines a window up with it.
     places = checkpointed(wanted.select("n", F.posexplode(_hashes(F.col("tokens"))))
                           .select(F.col("col").alias("h"), F.col("pos").alias("at"), "n").distinct())
@@ -111,18 +123,15 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, radius: int = 7, thresh
         .select("doc", "w.start", "w.n", F.slice("tokens", F.col("w.start") + 1, F.col("w.n"))
                 .alias("tokens"))
         .withColumn("key", F.xxhash64("tokens", "n")))
-    distinct = fingerprinted(windows.dropDuplicates(["key"]).select("key", "n", "tokens")
-                             .filter(F.size("tokens") > 0), "key", "tokens")
-
-    def indexed(df):
-        return df.select("*", F.posexplode(_blocks(F.col("fp"), radius)).alias("block", "value"))
-
-    a = indexed(distinct).withColumnRenamed("tokens", "window")
-    b = indexed(wanted).withColumnsRenamed({"tokens": "whole", "fp": "item_fp"})
-    near = (a.join(b, ["n", "block", "value"])
-            .filter(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= radius)
-            .dropDuplicates(["key", "item"])
-            .withColumn("similarity", similarity(shingles(F.col("window")), shingles(F.col("whole"))))
+    distinct = windows.select("key", "n", "tokens").dropDuplicates(["key"])
+    named = wanted.select(F.col("key").alias("of"), "n", F.col("fp").alias("item_fp"), "fp")
+    pairs = (_by_block(fingerprints(distinct))
+             .join(_near_values(_by_block(named).drop("fp"), radius), ["n", "block", "value"])
+             .filter(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= radius)
+             .select("key", "of").distinct())
+    whole = wanted.select(F.col("key").alias("of"), "item", F.col("tokens").alias("whole"))
+    near = (distinct.join(pairs, "key").join(whole, "of")
+            .withColumn("similarity", similarity(shingles(F.col("tokens")), shingles(F.col("whole"))))
             .filter(F.col("similarity") >= threshold).select("key", "item", "similarity"))
     return (windows.join(near, "key").groupBy("doc", "item")
             .agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n")).alias("m"))

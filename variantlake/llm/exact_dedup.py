@@ -91,8 +91,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     bits = min(63, max(owner_bits, math.ceil(math.log2(max(2, rows)))) + SPARE_BITS)
 
     found = suspects(digests, bits, owner_bits).select(F.col("id").alias("suspect"))
-    groups = (docs.join(found, F.col(id_col).eqNullSafe(F.col("suspect")), "left_semi")
-              .select(F.col(id_col).alias("id"), text.alias("text"))
+    groups = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+              .join(found, F.col("id").eqNullSafe(F.col("suspect")), "left_semi")
+              .select("id", normalised(F.col("text")).alias("text"))
               .groupBy("text", F.sha2("text", 256).alias("same"))
               .agg(F.min("id").alias("first"), F.count("*").alias("copies"))
               .filter("copies > 1").drop("text"))
@@ -108,7 +109,20 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
                              text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts."""
-    dropped = (exact_duplicates(docs, id_col, text_col).filter(~F.col("kept"))
-               .select(F.col(id_col).alias("dropped")))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped"]), "left_anti")
+    """``docs`` with one row of each group of equal texts, the one with the smallest id.
+
+    Of rows that repeat both id and text one stays. Where an id is repeated with
+    other texts, each row is judged by its own.
+    """
+    groups = checkpointed(exact_duplicates(docs, id_col, text_col).filter("group_size > 1")
+                          .select(F.col(id_col).alias("id"), F.col("text_sha256").alias("sha"), "kept"))
+    repeated = (groups.filter("kept").groupBy("id", "sha").agg(F.count("*").alias("n"))
+                .filter("n > 1").select("id", "sha"))
+    dropped = groups.filter("NOT kept").select("id", "sha").union(repeated)
+    sha = F.sha2(normalised(docs[text_col]), 256)
+
+    def matching(rows: DataFrame, how: str) -> DataFrame:
+        return docs.join(rows, docs[id_col].eqNullSafe(rows["id"]) & (sha == rows["sha"]), how)
+    single = (matching(repeated, "left_semi").withColumn("sha__", sha)
+              .dropDuplicates([id_col, "sha__"]).drop("sha__"))
+    return matching(dropped, "left_anti").union(single)

@@ -95,12 +95,13 @@ def fit(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col:
 
     The texts are chosen by the hash of their id, the same ones on every run.
     """
-    known = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sizes = known.groupBy(F.col(lang_col).alias("of")).agg(F.count("*").alias("docs"))
-    part = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / (1 << 30)
-    chosen = (known.join(sizes, known[lang_col] == sizes["of"])
+    known = (docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
+                         F.col(text_col).alias("text")).filter("lang IS NOT NULL AND text IS NOT NULL"))
+    sizes = known.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("docs"))
+    part = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
+    chosen = (known.join(sizes, known["lang"] == sizes["of"])
               .filter(part * F.col("docs") < max_docs))
-    counts = checkpointed(count_grams(chosen, lang_col, text_col))
+    counts = checkpointed(count_grams(chosen))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     most = Window.partitionBy("gram")
     used = (counts.join(totals, "lang").withColumn("share", F.col("n") / F.col("total"))

@@ -52,16 +52,18 @@ def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
 
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """(id, fp) with the fingerprint of each whole text as a signed 64-bit integer."""
+    """(id, hash, fp): each whole text's hash, and its fingerprint as a signed 64-bit integer."""
     def digest(batches):
         for batch in batches:
             fps = np.array([fingerprint(t.as_py(), shingle) for t in batch.column("text")],
                            np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(fps)], ["id", "fp"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("hash"), pa.array(fps)], ["id", "hash", "fp"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(digest, f"id {id_type}, fp long"))
+    return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"),
+                        F.col(text_col).alias("text"))
+            .mapInArrow(digest, f"id {id_type}, hash long, fp long"))
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -160,7 +162,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, fingerprint (16 hex digits), component_id.
+    """One row per row of ``docs``: id, fingerprint (16 hex digits), component_id, text_hash.
 
     ``component_id`` is the smallest id that links of at most ``radius``
     differing bits reach, the document's own included. Null and blank texts have
@@ -176,13 +178,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col:
     named = joined.join(joined.groupBy("root").agg(F.min("first").alias("component_id")), "root")
     return (prints.join(named.select("fp", "component_id"), "fp")
             .select(F.col("id").alias(id_col),
-                    F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
+                    F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id",
+                    F.col("hash").alias("text_hash")))
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3,
                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the smallest id of each component of near duplicates."""
+    """``docs`` with the smallest id of each component of near duplicates.
+
+    Where an id is repeated with other texts, each row is judged by its own. Rows
+    without an id stay only where their whole component has none.
+    """
     dropped = (near_duplicates(docs, shingle, radius, id_col, text_col)
                .filter(~F.col(id_col).eqNullSafe(F.col("component_id")))
-               .select(F.col(id_col).alias("dropped")))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped"]), "left_anti")
+               .select(F.col(id_col).alias("dropped"), F.col("text_hash").alias("hash")))
+    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped"])
+                     & (F.xxhash64(docs[text_col]) == dropped["hash"]), "left_anti")

@@ -12,7 +12,6 @@ result names.
 
 from __future__ import annotations
 
-import hashlib
 import re
 import uuid
 
@@ -135,7 +134,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     Of equal payloads of at least 100 bytes the one with the smallest id is a
     response and the others revisit it; shorter payloads are always
     responses. A null payload is empty; a null URL is replaced by the record's
-    own URI. Ids must be unique and not null.
+    own URI. Rows that repeat an id are judged by their own payloads. A row without an id is always a
+    response, with an empty record id. An empty table writes no archive.
     """
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
     digests = pages.select(F.col(id_col).alias("id"), F.sha2(payload, 256).alias("digest"),
@@ -143,12 +143,14 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     firsts = (digests.filter(F.col("size") >= SMALLEST_REVISIT).groupBy("digest")
               .agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1"))
     revisits = (digests.filter(F.col("size") >= SMALLEST_REVISIT).join(firsts, "digest")
-                .filter("id <> first")
-                .select(F.col("id").alias("again"), F.col("first").cast("string").alias("refers")))
+                .filter("id <> first").select(F.col("id").alias("again"), F.col("digest").alias("of"),
+                                              F.col("first").cast("string").alias("refers"))
+                .distinct())
     rows = (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
-                         payload.alias("payload"))
-            .join(revisits, F.col("id") == F.col("again"), "left")
-            .select(F.col("id").cast("string").alias("id"), "url", "payload", "refers"))
+                         payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+            .join(revisits, (F.col("id") == F.col("again")) & (F.col("digest") == F.col("of")), "left")
+            .select(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id"), "url", "payload",
+                    "digest", "refers"))
 
     def write(batches):
         files, root = open_folder(folder)
@@ -159,9 +161,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                     files.create_dir(root, recursive=True)
                     out = files.open_output_stream(path, compression=None)
                     archive = ArchiveWriter(out)
-                name, url, body, refers = (c[r].as_py() for c in batch.columns)
-                archive.add(record(name, url, body, hashlib.sha256(body).hexdigest(), refers,
-                                   date))
+                name, url, body, digest, refers = (c[r].as_py() for c in batch.columns)
+                archive.add(record(name, url, body, digest, refers, date))
                 n += 1
         if out is not None:
             archive.close()
@@ -176,7 +177,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Every record of the listed archives, read as a stream.
 
-    Columns: record_id, record_type, url, refers_to (a record_id or null),
+    Columns: record_id (null if empty), record_type, url, refers_to (a record_id or null),
     payload_bytes, payload_digest (SHA-256 of the full payload, as the header states it) and
     payload (null for revisits).
     """
@@ -184,7 +185,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
              "payload"]
 
     def bare(uri: str | None) -> str | None:
-        return uri and uri[1:-1].removeprefix(RECORD_URI)
+        return uri and uri[1:-1].removeprefix(RECORD_URI) or None
 
     def read(batches):
         files, _ = open_folder(folder)
