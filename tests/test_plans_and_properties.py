@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from variantlake.cli import QUERIES
-from variantlake.plans import catalog, warehouse
+from variantlake.plans import catalog, keys, warehouse
 
 # Physical operators that mean Python row evaluation or all-pairs joins.
 FORBIDDEN_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
@@ -87,3 +87,12 @@ def test_cohort_vcf_counts_add_up_to_the_cohort_s_rows(spark, sf001):
     assert recs.count() == annotated.select("chrom", "pos", "ref", "alt").distinct().count()
     matched = annotated.filter("clinvar_match").select("chrom", "pos", "ref", "alt").distinct()
     assert recs.filter("clinvar_match = 1").count() == matched.count()
+
+
+def test_exons_and_catalogue_are_not_read_over_and_over(spark, sf001):
+    def reads(df, column):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        return sum("Relation" in line and column in line for line in plan.splitlines())
+    assert 1 <= reads(keys.project_to_genome(spark, sf001), "g_start#") <= 3
+    # Staged once beforehand, so the merge itself doesn't parse the catalogue again.
+    assert reads(catalog.catalog_merge_into_variants(spark, sf001), "line#") == 0
