@@ -104,10 +104,10 @@ def test_links_connect_all_near_fingerprints(spark, monkeypatch, crowded):
                 assert roots.get(x, x) == roots.get(y, y)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 3000])
-def test_repeated_bytes_go(docs, block_bytes):
+def plain_without_repeats(texts):
+    """What is left of each text, window by window."""
     seen, want = set(), {}
-    for i, t in enumerate(TEXTS):
+    for i, t in enumerate(texts):
         raw = (t or "").encode()
         gone = np.zeros(len(raw), bool)
         for at in range(len(raw) - 99):
@@ -116,9 +116,31 @@ def test_repeated_bytes_go(docs, block_bytes):
             seen.add(raw[at:at + 100])
         spans = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
         want[i] = (bytes(np.frombuffer(raw, np.uint8)[~gone]), len(raw), int(gone.sum()), spans)
+    return want
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 3000])
+def test_repeated_bytes_go(docs, block_bytes):
     got = {r[0]: (bytes(r[1]), *r[2:])
            for r in suffix_dedup.without_repeats(docs, block_bytes=block_bytes).collect()}
-    assert got == want
+    assert got == plain_without_repeats(TEXTS)
+
+
+def test_a_passage_in_many_contexts_is_divided(spark, monkeypatch):
+    passage = prose(1, 40)
+    texts = [f"{prose(i + 10, 12)} {passage} {prose(i + 900, 12)}" for i in range(600)]
+    merged, most = suffix_dedup._merged, 200
+
+    def small(runs):
+        suffixes = sum(len(x) for x in runs.column("shared").to_pylist())
+        assert suffixes <= most, f"{suffixes} suffixes in one task"
+        return merged(runs)
+    monkeypatch.setattr(suffix_dedup, "_merged", small)
+    monkeypatch.setattr(suffix_dedup, "CROWDED", most, raising=False)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r[0]: (bytes(r[1]), *r[2:])
+           for r in suffix_dedup.without_repeats(rows, block_bytes=20_000).collect()}
+    assert got == plain_without_repeats(texts)
 
 
 def test_benchmark_items_are_found_whole_and_edited(spark, docs):

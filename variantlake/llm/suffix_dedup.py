@@ -16,7 +16,10 @@ equal windows have their anchors at equal distances. Only suffixes at anchors ar
    are known to share. The merge yields the common prefixes of neighbours, which tell the
    windows apart; all but the first of equal windows are cut.
 
-A passage that a third of all documents share is sent once per block for each distinct context.
+A passage that a third of all documents share is sent once per block for each distinct context. All
+those suffixes start alike and would meet in one range. Ranges that hold too many are divided by
+more of the bytes that equal windows share: by the anchor's gram, and where one gram alone is too
+common, by the whole window. Windows that no other block has are then left out.
 """
 
 from __future__ import annotations
@@ -38,11 +41,20 @@ GRAM = 37
 SPAN = LENGTH - GRAM + 1
 BLOCK_BYTES = 8 << 20
 SPARE_BITS = 14
+# The most suffixes of a range, or with the same gram, that one task merges.
+CROWDED = 500_000
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _ONE = np.uint64(1)
 
 
+def _mixed(sums: np.ndarray) -> np.ndarray:
+    sums ^= sums >> np.uint64(32)
+    sums *= np.uint64(0xD6E8FEB86659FD93)
+    sums ^= sums >> np.uint64(32)
+    return sums
+
+
 def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(position, fingerprint of the gram there, mask of distances) for the anchors of some texts.
 
@@ -56,10 +68,7 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     power[0] = 1
     sums = np.append(np.uint64(0), np.cumsum(data * np.cumprod(power), dtype=np.uint64))
     power[1:] = _INVERSE
-    grams = (sums[GRAM:] - sums[:-GRAM]) * np.cumprod(power)[:len(data) - GRAM + 1]
-    grams ^= grams >> np.uint64(32)
-    grams *= np.uint64(0xD6E8FEB86659FD93)
-    grams ^= grams >> np.uint64(32)
+    grams = _mixed((sums[GRAM:] - sums[:-GRAM]) * np.cumprod(power)[:len(data) - GRAM + 1])
     low = np.uint64(0xFFFFFFFF)
     least = grams & ~low | np.arange(len(grams), dtype=np.uint64)
     for step in (1, 2, 4, 8, 16, 32):
@@ -227,6 +236,38 @@ _RUN_SCHEMA = pa.schema([("kind", pa.int32()), ("block", pa.int64()),
                          *((n, pa.binary()) for n in RUN_NAMES[2:])])
 
 
+def _runs(number: int, target: np.ndarray, which: np.ndarray, mask: np.ndarray, at: np.ndarray,
+          ids: np.ndarray, right: np.ndarray, left: np.ndarray) -> list[dict]:
+    """A front-coded run for each value of the sorted ``target``.
+
+    ``which`` tells the suffix that goes there, in the order of suffixes for each target, and ``mask``
+    its windows that do.
+    """
+    rows = []
+    for r in np.unique(target):
+        a, b = np.searchsorted(target, [r, r + 1])
+        some = which[a:b]
+        texts = right[some]
+        shared = _common(texts)
+        rows.append({
+            "kind": int(r), "block": number, "a": at[some].astype("<i8").tobytes(),
+            "ids": ids[some].astype("<i8").tobytes(), "mask": mask[a:b].tobytes(),
+            "shared": shared.astype(np.uint8).tobytes(),
+            "tails": texts[np.arange(LENGTH) >= shared[:, None]].tobytes(),
+            "lefts": left[some].tobytes()})
+    return rows
+
+
+def _strings(run: dict) -> list[bytes]:
+    """The suffixes of a front-coded run."""
+    tails, text, strings, at = run["tails"], b"", [], 0
+    for s in run["shared"]:
+        text = text[:s] + tails[at:at + LENGTH - s]
+        at += LENGTH - s
+        strings.append(text)
+    return strings
+
+
 def _settle(block: Block, number: int, prints_shared, bits: int, ranges: np.ndarray) -> list[dict]:
     """Cuts that a block finds by itself, and its runs of suffixes for the ranges."""
     at, prints, mask = block.anchors()
@@ -262,15 +303,7 @@ def _settle(block: Block, number: int, prints_shared, bits: int, ranges: np.ndar
         ids = block.ids.fill_null(np.iinfo(np.int64).max).to_numpy()[document]
         heads = np.ascontiguousarray(right[:, :8]).view(">u8").ravel()
         target = np.searchsorted(ranges, heads, "right")
-        for r in np.unique(target):
-            a, b = np.searchsorted(target, [r, r + 1])
-            shared = _common(right[a:b])
-            tails = right[a:b][np.arange(LENGTH) >= shared[:, None]]
-            rows.append({
-                "kind": int(r), "block": number, "a": at[a:b].astype("<i8").tobytes(),
-                "ids": ids[a:b].astype("<i8").tobytes(), "mask": mask[a:b].tobytes(),
-                "shared": shared.astype(np.uint8).tobytes(), "tails": tails.tobytes(),
-                "lefts": left[a:b].tobytes()})
+        rows += _runs(number, target, np.arange(len(at)), mask, at, ids, right, left)
     return rows
 
 
@@ -278,12 +311,8 @@ def _merged(runs: pa.Table) -> list[dict]:
     """Cuts found by merging the runs of one range."""
     columns, texts = [], []
     for row in runs.to_pylist():
-        shared, tails, text, strings, at = list(row["shared"]), row["tails"], b"", [], 0
-        for s in shared:
-            text = text[:s] + tails[at:at + LENGTH - s]
-            at += LENGTH - s
-            strings.append(text)
-        texts.append((strings, shared))
+        shared = list(row["shared"])
+        texts.append((_strings(row), shared))
         n = len(shared)
         columns.append((np.full(n, row["block"]), np.frombuffer(row["a"], "<i8"),
                         np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["mask"], np.uint64),
@@ -301,6 +330,90 @@ def _merged(runs: pa.Table) -> list[dict]:
             for x, y in [np.searchsorted(block[lost], [b, b + 1])]]
 
 
+class Suffixes:
+    """The suffixes that one block has in some ranges, in order, with fingerprints of their windows."""
+
+    def __init__(self, runs: pa.Table):
+        runs = runs.sort_by("kind").to_pylist()
+
+        def column(name, kind):
+            return np.frombuffer(b"".join(r[name] for r in runs), kind)
+        self.at, self.ids = column("a", "<i8"), column("ids", "<i8")
+        self.left = column("lefts", np.uint8).reshape(-1, SPAN - 1)
+        self.right = np.frombuffer(b"".join(t for r in runs for t in _strings(r)),
+                                   np.uint8).reshape(-1, LENGTH)
+        mask = column("mask", np.uint64)
+        power, back = (np.cumprod(np.array([1, *[f] * (SPAN + LENGTH - 2)], np.uint64))
+                       for f in (_FACTOR, _INVERSE))
+        parts = []
+        for start in range(0, len(mask), 10_000):
+            some = slice(start, start + 10_000)
+            rows = np.hstack([self.left[some, ::-1], self.right[some]])
+            sums = np.pad(np.cumsum(rows * power, 1, np.uint64), ((0, 0), (1, 0)))
+            row, far = np.nonzero(mask[some, None] >> np.arange(SPAN, dtype=np.uint64) & _ONE)
+            first = SPAN - 1 - far
+            windows = (sums[row, first + LENGTH] - sums[row, first]) * back[first]
+            grams = (sums[:, SPAN - 1 + GRAM] - sums[:, SPAN - 1]) * back[SPAN - 1]
+            parts.append((_mixed(grams), (row + start).astype(np.int32), far.astype(np.uint8),
+                          _mixed(windows)))
+        # One gram for each suffix; suffix, distance and fingerprint for each window.
+        self.grams, self.row, self.far, self.prints = (
+            np.concatenate(x) for x in zip(*parts, strict=True))
+
+    def divided(self, number: int, prints_shared, bits: int, common: np.ndarray, first: int,
+                groups: int) -> list[dict]:
+        """Runs of the windows that other blocks may have, for groups numbered from ``first`` on.
+
+        A window goes to the group of its gram, or to one of its own if the gram is in ``common``.
+        """
+        unique, which = np.unique(self.prints >> np.uint64(64 - bits), return_inverse=True)
+        asked = prints_shared(unique)[which]
+        row, far = self.row[asked], self.far[asked].astype(np.uint64)
+        key = np.where(np.isin(self.grams, common)[row], self.prints[asked], self.grams[row])
+        target = first + (key % np.uint64(groups)).astype(np.int64)
+        order = np.lexsort((row, target))
+        target, row, far = target[order], row[order], far[order]
+        new = np.flatnonzero(np.append(True, (np.diff(target) > 0) | (np.diff(row) > 0))[:len(row)])
+        mask = np.bitwise_or.reduceat(_ONE << far, new) if len(new) else far
+        return _runs(number, target[new], row[new], mask, self.at, self.ids, self.right, self.left)
+
+
+def _spread(runs: DataFrame, bits: int, shift: int, first: int, most: int) -> DataFrame:
+    """``runs`` with those for ranges of over ``most`` suffixes divided into groups from ``first`` on."""
+    sizes = (runs.groupBy("kind").agg(F.sum(F.octet_length("a") / 8).alias("n"))
+             .filter(F.col("n") > most).collect())
+    if not sizes:
+        return runs
+    crowded = F.col("kind").isin([r["kind"] for r in sizes])
+    blocks = runs.filter(crowded).groupBy("block")
+    # An anchor has some 32 windows, which may all go to different groups.
+    groups = math.ceil(sum(r["n"] for r in sizes) * 32 / most)
+
+    def count(table):
+        grams, times = np.unique(Suffixes(table).grams, return_counts=True)
+        return pa.table({"gram": grams.view(np.int64), "n": times.astype(np.int64)})
+
+    common = np.array([r["gram"] for r in blocks.applyInArrow(count, "gram long, n long")
+                       .groupBy("gram").agg(F.sum("n").alias("n")).filter(F.col("n") > most)
+                       .collect()], np.int64).view(np.uint64)
+
+    def send(key, table):
+        prints = np.unique(Suffixes(table).prints >> np.uint64(64 - bits))
+        return pa.Table.from_batches([exchange.lists(key[0].as_py(), prints, shift)])
+
+    def divide(key, table, answers):
+        replies = list(zip(answers.column("owner").to_pylist(),
+                           answers.column("bitmap").to_pylist(), strict=True))
+        return pa.Table.from_pylist(Suffixes(table).divided(
+            key[0].as_py(), lambda p: exchange.shared(p, shift, replies), bits, common, first,
+            groups), _RUN_SCHEMA)
+
+    answers = (blocks.applyInArrow(send, exchange.LIST_TYPES).groupBy("owner")
+               .applyInPandas(exchange.answer, exchange.ANSWER_TYPES))
+    return runs.filter(~crowded).union(
+        blocks.cogroup(answers.groupBy("to")).applyInArrow(divide, RUN_TYPES))
+
+
 def _splitters(docs: DataFrame, id_col: str, text_col: str, n: int) -> np.ndarray:
     """Bounds of ``n`` ranges, from the text at one place in each of some thousand documents."""
     total = docs.count()
@@ -367,7 +480,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     answers = (grouped.applyInArrow(send, exchange.LIST_TYPES).groupBy("owner")
                .applyInPandas(exchange.answer, exchange.ANSWER_TYPES))
     settled = stored(grouped.cogroup(answers.groupBy("to")).applyInArrow(settle, RUN_TYPES))
-    found = (settled.filter("kind >= 0").groupBy("kind").applyInArrow(merged, RUN_TYPES)
+    runs = _spread(settled.filter("kind >= 0"), bits, shift, len(ranges) + 1, CROWDED)
+    found = (runs.groupBy("kind").applyInArrow(merged, RUN_TYPES)
              .union(settled.filter("kind < 0")).select("block", "a", "b"))
     return (grouped.cogroup(found.groupBy("block"))
             .applyInArrow(apply, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
