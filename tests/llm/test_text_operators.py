@@ -159,6 +159,15 @@ def test_benchmark_items_are_found_whole_and_edited(spark, docs):
     assert decontaminate.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_far_off_by_fingerprint_are_found(spark):
+    item = prose(20, 40)
+    edited = " ".join(item.split()[:-4] + ["other"] * 4)  # 18 of 64 bits differ
+    found = decontaminate.benchmark_matches(
+        spark.createDataFrame([(1, edited)], "doc_id long, text string"),
+        spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [r["similarity"] >= 0.8 for r in found] == [True]
+
+
 def test_personal_data_by_rule(spark):
     text = ("né a.b@c.example and 10.0.0.255, not 10.0.0.256; 4111 1111 1111 1111 "
             "or +1 (555) 010-9999")  # made-up contact details

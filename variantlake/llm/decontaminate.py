@@ -4,7 +4,9 @@ A document is read in windows as long as the benchmark item they might hold.
 Each window gets a SimHash over its words; windows and items meet in an index of Hamming
 blocks. Fingerprints within the radius differ in one of the four blocks by a quarter of it at
 most. Items are entered under all values that near their own, so the index misses none of them.
-What it proposes is verified by an exact weighted similarity of five-word shingles.
+Edits that repeat a word can move a fingerprint beyond any useful radius. Windows with one of an item's
+rare shingles are therefore proposed too, so that none at the threshold is missed.
+What is proposed is verified by an exact weighted similarity of five-word shingles.
 
 A window without any shingle of an item can't pass the verification. Windows are
 therefore only laid where a document has such a shingle, at the place that lines up with it.
@@ -15,7 +17,7 @@ Everything is DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import checkpointed
@@ -83,6 +85,24 @@ def _near_values(blocks: DataFrame, radius: int) -> DataFrame:
             .withColumn("value", F.col("value").bitwiseXOR(F.col("flip").cast("long"))).drop("flip"))
 
 
+def _rare_shingles(wanted: DataFrame, threshold: float) -> DataFrame:
+    """(h, n, of): each item's rarest shingles, one of which every similar enough window holds.
+
+    Such a window lacks at most ``1 - threshold`` of the item's weight; these shingles weigh more.
+    """
+    item = Window.partitionBy("of")
+    before = F.sum("weight").over(item.orderBy("items", "h").rowsBetween(
+        Window.unboundedPreceding, -1))
+    return (wanted.select(F.col("key").alias("of"), "n",
+                          F.explode(F.array_distinct(shingles(F.col("tokens")))).alias("s"))
+            .select("of", "n", F.xxhash64("s").alias("h"), F.length("s").alias("weight"))
+            .withColumn("items", F.count("*").over(Window.partitionBy("h", "n")))
+            .withColumn("before", F.coalesce(before, F.lit(0)))
+            .withColumn("total", F.sum("weight").over(item))
+            # One more than needed makes up for rounding.
+            .filter(F.col("before") <= F.col("total") * (1 - threshold) + 1).select("h", "n", "of"))
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, radius: int = 15, threshold: float = 0.8,
                       id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
                       item_text_col: str = "text") -> DataFrame:
@@ -91,8 +111,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, radius: int = 15, thres
     One row per document and item, with its most similar window; ``start_word`` counts from 0.
     Windows are as long as the item and hold at least one shingle at the place it has there.
     Texts are compared by their words in lower case, punctuation aside. Null and wordless texts
-    match nothing. Words replaced in a row change up to some ten bits where the similarity is still
-    at the threshold, which the default radius allows for. Repeated items are reported under each id, and rows that repeat a document's
+    match nothing. ``radius`` is that of the index; windows beyond it are found by rare
+    shingles. Repeated items are reported under each id, and rows that repeat a document's
     id are searched as one document with several texts. Rows with a null id are skipped, since a
     match couldn't name them. Other columns are ignored.
     """
@@ -128,7 +148,11 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, radius: int = 15, thres
     pairs = (_by_block(fingerprints(distinct))
              .join(_near_values(_by_block(named).drop("fp"), radius), ["n", "block", "value"])
              .filter(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= radius)
-             .select("key", "of").distinct())
+             .select("key", "of"))
+    held = (distinct.select("key", "n", F.explode(shingles(F.col("tokens"))).alias("s"))
+            .select("key", "n", F.xxhash64("s").alias("h")))
+    pairs = pairs.union(held.join(_rare_shingles(wanted, threshold), ["h", "n"])
+                        .select("key", "of")).distinct()
     whole = wanted.select(F.col("key").alias("of"), "item", F.col("tokens").alias("whole"))
     near = (distinct.join(pairs, "key").join(whole, "of")
             .withColumn("similarity", similarity(shingles(F.col("tokens")), shingles(F.col("whole"))))
