@@ -168,6 +168,18 @@ def test_benchmark_items_far_off_by_fingerprint_are_found(spark):
     assert [r["similarity"] >= 0.8 for r in found] == [True]
 
 
+def test_short_benchmark_items_are_found_in_longer_texts(spark):
+    items = [(1, "Zebra"), (2, "two words"), (3, "now three words"), (4, "only four words here"),
+             (5, "今天天气很好")]
+    texts = [(i, f"{prose(i, 9)} {t}, {prose(i + 50, 9)}") for i, t in items] + [(6, "two words"),
+                                                                                (7, "two")]
+    found = decontaminate.benchmark_matches(
+        spark.createDataFrame(texts, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["start_word"]) for r in found} == \
+        {*((i, i, 9) for i in range(1, 6)), (6, 2, 0)}
+
+
 def test_personal_data_by_rule(spark):
     text = ("né a.b@c.example and 10.0.0.255, not 10.0.0.256; 4111 1111 1111 1111 "
             "or +1 (555) 010-9999")  # made-up contact details

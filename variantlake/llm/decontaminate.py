@@ -10,6 +10,7 @@ What is proposed is verified by an exact weighted similarity of five-word shingl
 
 A window without any shingle of an item can't pass the verification. Windows are
 therefore only laid where a document has such a shingle, at the place that lines up with it.
+Items of fewer than five words are one shingle, which is looked for among the runs of that length.
 Equal windows are fingerprinted and compared once, however many documents hold them.
 
 Everything is DataFrame functions.
@@ -40,9 +41,10 @@ def shingles(tokens: Column) -> Column:
                        lambda i: F.array_join(F.slice(tokens, i, SHINGLE), " "))
 
 
-def _hashes(tokens: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(tokens) - (SHINGLE - 1), F.lit(1))),
-                       lambda i: F.xxhash64(F.slice(tokens, i, SHINGLE)))
+def _hashes(tokens: Column, size: Column) -> Column:
+    """A hash of every run of ``size`` words; of the whole text if it has fewer."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(tokens) - size + 1, F.lit(1))),
+                       lambda i: F.xxhash64(F.slice(tokens, i, size)))
 
 
 def fingerprints(texts: DataFrame) -> DataFrame:
@@ -123,15 +125,19 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, radius: int = 15, thres
                       F.xxhash64("item", "tokens").alias("key")).dropDuplicates(["key"]))
     wanted = checkpointed(wanted.join(fingerprints(wanted), ["key", "n"]))
     # Where in an item of n words a shingle stands: what lines a window up with it.
-    places = checkpointed(wanted.select("n", F.posexplode(_hashes(F.col("tokens"))))
+    places = checkpointed(wanted.select("n", F.posexplode(_hashes(F.col("tokens"), F.lit(SHINGLE))))
                           .select(F.col("col").alias("h"), F.col("pos").alias("at"), "n").distinct())
     if places.count() <= BROADCAST_SHINGLES:
         places = F.broadcast(places)
+    short = wanted.filter(F.col("n") < SHINGLE).select("n").distinct().collect()
+    sizes = [SHINGLE, *sorted(r["n"] for r in short)]
 
     texts = docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     tokens = texts.select("doc", words(F.col("text")).alias("tokens"))
-    found = (tokens.select("doc", F.size("tokens").alias("of"), F.posexplode(_hashes(F.col("tokens"))))
+    found = (tokens.withColumn("run", F.explode(F.lit(sizes)))
+             .select("doc", F.size("tokens").alias("of"),
+                     F.posexplode(_hashes(F.col("tokens"), F.col("run"))))
              .withColumnRenamed("col", "h").join(places, "h")
              .select("doc", "n", F.greatest(F.least(F.col("pos") - F.col("at"),
                                                     F.col("of") - F.col("n")), F.lit(0))
