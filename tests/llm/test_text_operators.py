@@ -190,6 +190,15 @@ def test_personal_data_by_rule(spark):
                                   ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")}}
 
 
+def test_common_number_forms_are_proposed(spark):
+    numbers = {"phone": ["2125550147", "555-0147", "+1 (555) 010-9999"],
+               "card": ["3782 822463 10005", "3056-930902-5904", "4111 1111 1111 1111"]}  # made up
+    for kind, values in numbers.items():
+        rows = spark.createDataFrame([(f"call {v}, please",) for v in values], "text string")
+        found = rows.select(F.regexp_extract_all("text", F.lit(pii.PROPOSALS[kind]), F.lit(0)))
+        assert [r[0] for r in found.collect()] == [[v] for v in values]
+
+
 def test_archives_read_back(spark, scratch):
     pages = [(1, "http://a/ b", "<p>" + prose(1, 50)), (2, None, "<p>" + prose(1, 50)),
              (3, "http://c", None), (4, "http://d", "short"), (5, "http://e", "short"),

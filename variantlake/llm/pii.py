@@ -36,9 +36,12 @@ RULES = {
 PROPOSALS = {
     "email": r"[^\s@<>]{1,64}+@[^\s@<>]++",
     "ip": r"(?<![0-9.])[0-9]{1,3}+(?:\.[0-9]{1,3}+){3}",
-    "card": r"(?<![0-9])[0-9]{4}[\x20.-]?[0-9]{4}[\x20.-]?[0-9]{4}[\x20.-]?[0-9]{1,7}+",
+    "card": r"(?<![0-9])[0-9]{4}[\x20.-]?[0-9]{4}[\x20.-]?[0-9]{4}[\x20.-]?[0-9]{1,7}+"
+            r"|(?<![0-9])[0-9]{4}[\x20.-][0-9]{6}[\x20.-][0-9]{4,5}+(?![0-9])"
+            r"|(?<![0-9])[0-9]{6}[\x20.-][0-9]{10,13}+(?![0-9])",
     "phone": r"(?<![0-9])[+(]{0,2}[0-9]{1,4}+[\x20().-]{1,3}+[0-9]{2,4}+[\x20().-]{1,3}+[0-9]{2,4}+"
-             r"(?:[\x20.-]?[0-9]{2,4}+){0,2}",
+             r"(?:[\x20.-]?[0-9]{2,4}+){0,2}"
+             r"|(?<![0-9])[+]?[0-9]{7,15}+(?![0-9])|(?<![0-9])[0-9]{3,4}[\x20.-][0-9]{4}(?![0-9])",
 }
 CONTEXT = 16
 FEATURES = ("kind", "length", "digits", "letters", "separators", "dots", "plus", "odd_signs",
