@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 from ..sources.tables import read_table
 from . import (decontaminate, exact_dedup, language, packing, pii, quality, simhash, suffix_dedup,
-               warc)
+               top_k, warc)
 from .common import checkpointed, remainder
 
 
@@ -103,3 +103,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return (suffix_dedup.without_repeats(read_table(spark, folder, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans",
                     F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the largest inner products for every hundredth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_k.top_k(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
