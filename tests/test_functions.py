@@ -22,7 +22,9 @@ DESCRIPTIONS = [
     (f"{T}:c.*5C>A", "c.*5C>A", None, None, f"{T}:c.*5C>A", None),
     ("GRCh37/hg19 5q11(chr5:100-900)x3", None, None, None, None, None),
     ("GA1 (c.1A>G) (p.Met1Val)", "c.1A>G", "Met1Val", "M1Val", None, "GA1"),
-    ("  GA1 (c.1A>G) (p.Ter5Trp)", "c.1A>G", "Ter5Trp", "*5Trp", None, "GA1"),
+    # A leading gene counts only where it begins the description.
+    ("  GA1 (c.1A>G) (p.Ter5Trp)", "c.1A>G", "Ter5Trp", "*5Trp", None, None),
+    ("GRCh38/hg38 4q20.3(chr4:5-9)x0", None, None, None, None, None),
     ("NR_800001.2(GB2):n.142G>C", None, None, None, "NR_800001.2:n.142G>C", "GB2"),
     ("NR_800001.2:n.142G>C", None, None, None, None, None),
 ]
@@ -57,9 +59,10 @@ def test_canonical_contig(spark, raw, expected):
 
 
 def test_contig_rank_orders_genomically(spark):
-    df = spark.createDataFrame([(c,) for c in ["10", "2", "MT", "X", "Y", "GL000"]], "c string")
+    df = spark.createDataFrame([(c,) for c in ["10", "99999999999", "2", "MT", "X", "Y", "GL000"]],
+                               "c string")
     out = [r["c"] for r in df.orderBy(contig_rank(F.col("c")), "c").collect()]
-    assert out == ["2", "10", "X", "Y", "MT", "GL000"]
+    assert out == ["2", "10", "X", "Y", "MT", "99999999999", "GL000"]
 
 
 def test_info_value_last_occurrence_and_flags(spark):

@@ -441,3 +441,15 @@ def test_single_file_vcf_is_sorted_with_one_header(spark, scratch):
     files = [f for f in os.listdir(empty) if f.startswith("part-")]
     with open(os.path.join(empty, files[0])) as fh:
         assert fh.read().splitlines() == vx.COHORT_HEADER + [vx.COLUMN_LINE]
+
+
+def test_backfill_knows_a_contig_in_any_spelling(spark):
+    from variantlake.operators.annotate import backfill_from_catalog
+    obs = spark.createDataFrame([(1, "7", 5, "A", "G", None), (2, "7", 6, "A", "G", 9.0), (3, "8", 5, "A", "G", None)],
+                                "id long, chrom string, pos long, ref string, alt string, qual double")
+    staging = spark.createDataFrame(
+        [(c, 5, "A", "G", float(i), i) for i, c in enumerate(["chr7", "07", "NC_000007.14", "7.0"])]
+        + [("07", 6, "A", "G", 1.0, 9)],
+        "chrom string, pos long, ref string, alt string, qual double, line_no long")
+    got = {r["id"]: r["qual"] for r in backfill_from_catalog(obs, staging).collect()}
+    assert got == {1: 3.0, 2: 9.0, 3: None}

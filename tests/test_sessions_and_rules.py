@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from variantlake.functions.descriptions import gene_symbol
 from variantlake.operators import classify
-from variantlake.operators.frequency import merge_frequencies
 from variantlake.operators.projection import CHANGE
 from variantlake.operators.quality import _age_invalid, completeness_profile
 from variantlake.plans import evidence, export, loads, warehouse
@@ -101,15 +100,6 @@ def test_value_rules(spark):
     assert [r["pct_complete"] for r in completeness_profile(ages.limit(0)).collect()] == [None]
 
 
-def test_frequencies_come_from_one_response(spark):
-    sites = spark.createDataFrame([("1", 5, "A", "G")], "chrom string, pos long, ref string, alt string")
-    answers = spark.createDataFrame(
-        [("1-5-A-G", 3, None, None), ("1-5-A-G", None, 200, 0.1), ("1-5-A-G", 9, 100, 0.09)],
-        "variant_id string, ac long, an long, af double")
-    got = merge_frequencies(sites, answers).select("ac", "an", "af").first()
-    assert tuple(got) == (None, 200, 0.1)
-
-
 def test_quality_summary_asks_for_review_above_the_threshold(spark):
     rows = spark.createDataFrame(
         [("a", i < 6, 10.0, 0.5) for i in range(100)] + [("b", i < 5, None, None) for i in range(100)],

@@ -1,10 +1,12 @@
 """Streaming ingest restarts and mixed-dialect folders, on files the tests write."""
 
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
 from variantlake.sources.delimited import detect_dialects, read_mixed_delimited
+from variantlake.sources.tables import file_version
 from variantlake.streaming.lab_exports import ingest_lab_exports
 
 SCHEMA = "export_file string, row_no long, national_id string, description string"
@@ -37,6 +39,20 @@ def test_ingest_drops_copies_and_survives_restart(spark, scratch):
     assert again.count() == 4
 
 
+def test_ingest_reads_a_rewritten_table_again(spark, scratch):
+    # a made-up table of one file, rewritten in place with more rows
+    path = os.path.join(scratch, "lab_exports.parquet")
+    for n in (2, 5, 5):
+        rows = [("f1", i, f"N{i}", None) for i in range(n)]
+        staging = os.path.join(scratch, f"staging-{uuid.uuid4().hex}")
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(staging)
+        part = next(f for f in os.listdir(staging) if f.endswith(".parquet"))
+        os.replace(os.path.join(staging, part), path)
+        version = file_version(spark, path)
+        table = ingest_lab_exports(spark, scratch, os.path.join(scratch, "state"), "lab_exports.parquet", version)
+        assert table.count() == n
+
+
 def test_mixed_dialect_folder(spark, scratch):
     folder = os.path.join(scratch, "exports")
     df = spark.createDataFrame([("f1", "1", "Líquido pleural", "x"), ("f1", "2", "Sangre", None)],

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import argparse
 
-from .plans import catalog, evidence, export, frequency, keys, loads, quality, streaming, warehouse
+from .plans import (catalog, cohorts, evidence, export, frequency, keys, lab_files, loads, quality,
+                    reviews, streaming, warehouse)
 
 # Queries by name. Each takes (spark, folder) and returns a DataFrame.
 QUERIES = {
@@ -31,6 +32,21 @@ QUERIES = {
     "gene_tissue_map": warehouse.gene_tissue_map,
     "code_dictionary": warehouse.code_dictionary,
     "actionable_somatic_genes": warehouse.actionable_somatic_genes,
+    "annotated_cohorts": cohorts.annotated_cohorts,
+    "tumor_observation_vcf_per_sample": cohorts.tumor_observation_vcf_per_sample,
+    "clinical_warehouse_load": loads.clinical_warehouse_load,
+    "lab_file_intake_report": lab_files.lab_file_intake_report,
+    "lab_file_findings": lab_files.lab_file_findings,
+    "ingest_mixed_exports": lab_files.ingest_mixed_exports,
+    "coordinate_source_check": keys.coordinate_source_check,
+    "sites_from_responses": keys.sites_from_responses,
+    "frequency_source_check": frequency.frequency_source_check,
+    "frequencies_from_responses": frequency.frequencies_from_responses,
+    "duplicate_patients_report": reviews.duplicate_patients_report,
+    "significance_review": reviews.significance_review,
+    "cohort_allele_frequency_report": reviews.cohort_allele_frequency_report,
+    "cohort_vs_study_genes": reviews.cohort_vs_study_genes,
+    "rank_mutated_genes": reviews.rank_mutated_genes,
     "flatten_clinical_catalog": catalog.flatten_clinical_catalog,
     "annotate_clinical": catalog.annotate_clinical,
     "annotation_coverage": catalog.annotation_coverage,

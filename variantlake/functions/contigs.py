@@ -48,10 +48,12 @@ def prefixed_contig(col: Column) -> Column:
 
 
 def contig_rank(canonical: Column) -> Column:
-    """Sort rank of a canonical contig: numbers by value, X 23, Y 24, MT 25, others 26."""
-    num = F.when(canonical.rlike(r"^\d+$"), canonical.cast("int"))
-    return (F.when(num.isNotNull(), num)
-            .when(canonical == "X", F.lit(23))
-            .when(canonical == "Y", F.lit(24))
-            .when(canonical == "MT", F.lit(25))
-            .otherwise(F.lit(26)))
+    """Sort rank of a canonical contig: numbers by value, X 23, Y 24, MT 25, others last.
+
+    Contigs of equal rank follow by name, which also orders numbers too long for a double.
+    """
+    return (F.when(canonical.rlike(r"^[0-9]+$"), canonical.try_cast("double"))
+            .when(canonical == "X", F.lit(23.0))
+            .when(canonical == "Y", F.lit(24.0))
+            .when(canonical == "MT", F.lit(25.0))
+            .otherwise(F.lit(float("inf"))))

@@ -34,8 +34,8 @@ PROTEIN_CHANGE = r"\((p\.[^)]+)\)"
 AA3_SHAPE = r"^[A-Za-z]{3}[0-9]+[A-Za-z=*]{0,3}$"
 # Gene token in parentheses that is not itself a c. or p. change.
 GENE_IN_PARENS = r"\((?![cp]\.)([A-Za-z0-9._-]+)\)"
-# Gene token leading the description, directly before '(', not itself a change.
-GENE_LEADING = r"^\s*(?![cp]\.)([A-Za-z0-9._-]+)\s*\("
+# Gene token that begins the description, before '(', not itself a change.
+GENE_LEADING = r"^(?![cp]\.)([A-Za-z0-9._-]+)\s*\("
 # Versioned RefSeq transcript with a gene part: c. or n. change.
 TX_WITH_GENE = r"(?:^|\s)(N[MR]_\d+\.\d+)\([A-Za-z0-9._-]+\):([cn]\.[^ ]+)"
 # Versioned RefSeq transcript without a gene part: c. change only.

@@ -32,19 +32,21 @@ def subset_catalog(lines: DataFrame, n: int = 10000) -> DataFrame:
     return header.unionByName(kept).select("line_no", "line")
 
 
+# Characters that may not stand in a value nested inside INFO, and their codes (VCF 4.3).
+INFO_CODES = {"%": "%25", ";": "%3B", "=": "%3D", ",": "%2C", "\t": "%09", "\n": "%0A", "\r": "%0D"}
+
+
 def percent_encode(col: Column) -> Column:
-    """Escape ``%``, ``;``, ``=`` and ``,`` so a value nests inside INFO (VCF 4.3 rule)."""
-    out = F.replace(col, F.lit("%"), F.lit("%25"))
-    for ch, code in ((";", "%3B"), ("=", "%3D"), (",", "%2C")):
-        out = F.replace(out, F.lit(ch), F.lit(code))
-    return out
+    """Escape the characters of ``INFO_CODES``."""
+    for ch, code in INFO_CODES.items():
+        col = F.replace(col, F.lit(ch), F.lit(code))
+    return col
 
 
 def percent_decode(col: Column) -> Column:
-    out = col
-    for ch, code in ((";", "%3B"), ("=", "%3D"), (",", "%2C"), ("%", "%25")):
-        out = F.replace(out, F.lit(code), F.lit(ch))
-    return out
+    for ch, code in reversed(INFO_CODES.items()):
+        col = F.replace(col, F.lit(code), F.lit(ch))
+    return col
 
 
 def _flatten_ws(col: Column) -> Column:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ..functions import descriptions as d
 from ..functions.contigs import canonical_contig, contig_rank
 from ..functions.sites import SITE, site_from_hgvs_g
+from ..functions.text import strip_ws
 from ..operators import projection as pj
+from ..operators import service_answers as sa
 from ..operators.ordering import dense_index
 from ..operators.sites import filter_exportable as _filter_exportable
 from ..operators.sites import resolve_sites as _resolve_sites
@@ -83,9 +85,23 @@ def project_to_genome(spark: SparkSession, folder: str, rejects_dir: str | None
     return out
 
 
-def genomic_sites(spark: SparkSession, folder: str) -> DataFrame:
-    """Each variant's own canonical site, else the site of its projected SNV."""
+def sites_from_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """SNV site and status per worklist entry from the normaliser's stored answers."""
+    return sa.sites_from_responses(annotation_worklist(spark, folder),
+                                   tables(spark, folder).coordinate_responses)
+
+
+def coordinate_source_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each variant's projected genomic change beside the outside service's, to find wrong coordinates."""
     t = tables(spark, folder)
+    entries = t.variants.select("id", d.worklist_entry(strip_ws(F.col("description"))).alias("entry"))
+    out, _ = projected(t)
+    return sa.compare_coordinates(out.select("id", "hgvs_g").join(entries, "id"),
+                                  sa.coordinate_answers(t.coordinate_responses))
+
+
+def sites_of_variants(t) -> DataFrame:
+    """``id, chrom, pos, ref, alt``: each variant's own canonical site, else its projected SNV's."""
     own = variant_sites(t)
     proj, _ = projected(t)
     g = site_from_hgvs_g(F.col("hgvs_g"))
@@ -94,6 +110,11 @@ def genomic_sites(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("id", *[F.when(has_own, F.col(c)).otherwise(g[c]).alias(c) for c in SITE])
 
 
+def genomic_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Each variant's own canonical site, else the site of its projected SNV."""
+    return sites_of_variants(tables(spark, folder))
+
+
 def genomic_sort(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct sites with their 1-based rank in genomic order."""
     t = tables(spark, folder)

@@ -3,21 +3,21 @@
 Each load reads the warehouse tables of ``folder``. With an output folder it
 also appends what is new to that table folder. Rows an earlier run already
 appended there count as loaded, and new ids are numbered above the maximum
-of both, so a rerun, or a run after a stop, appends nothing twice.
+of both, so a rerun, or a run after a stop, appends nothing twice and loses nothing
+(``sources.appends``).
 
-Appended rows have the columns and types of the warehouse table. What a table has no column
-for, such as whose a report without a sample is, is kept in a hidden folder ``_keys`` inside
-the output folder, which readers of the table skip. Keys are written before the
-rows; keys whose row is missing after a stop are ignored.
+Appended rows have the columns and types of the warehouse table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import loads as ld
-from ..session import checkpoint_dir
+from ..sources.appends import Appends, single_table
 from ..sources.tables import path_exists
 from .common import tables
 
@@ -29,33 +29,13 @@ def _appended(spark: SparkSession, out_dir: str | None, columns: list[str]) -> D
     return spark.read.parquet(out_dir).select(*columns)
 
 
-def _date(text) -> Column:
-    """ISO or dd/mm/yyyy text as a date, else null."""
-    return F.regexp_replace(text, r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})\s*$", "$3-$2-$1").try_cast("date")
-
-
-def _as_table(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """``rows`` with the columns and types of the warehouse table ``table``."""
+def _as_table(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` with the columns and types of the warehouse table ``table``, then ``keys`` as ``_key``."""
+    exported = {f.name for f in rows.schema if f.dataType.typeName() == "string"}
     return rows.select(*[
-        (_date(F.col(f.name)) if f.dataType.typeName() == "date"
-         else F.col(f.name).cast(f.dataType)).alias(f.name) for f in table.schema])
-
-
-def _append_keyed(rows: DataFrame, table: DataFrame, out_dir: str, id_col: str,
-                  key: list[str]) -> None:
-    """Append numbered ``rows`` to the table folder, their natural keys first."""
-    checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint()  # both writes must see the same ids
-    ld.append_table(rows.select(id_col, *key), f"{out_dir}/_keys")
-    ld.append_table(_as_table(rows, table), out_dir)
-
-
-def _keyed(spark: SparkSession, out_dir: str, id_col: str, key: list[str]) -> DataFrame | None:
-    """Natural keys of rows that earlier runs appended to ``out_dir``."""
-    if not path_exists(spark, f"{out_dir}/_keys"):
-        return None
-    return (spark.read.parquet(f"{out_dir}/_keys").select(id_col, *key)
-            .join(spark.read.parquet(out_dir).select(id_col), id_col, "left_semi").select(*key))
+        (ld.export_date(F.trim(f.name)) if f.dataType.typeName() == "date" and f.name in exported
+         else F.col(f.name).cast(f.dataType)).alias(f.name) for f in table.schema],
+        *[F.col(k).alias("_" + k) for k in keys])
 
 
 def load_patients(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -88,20 +68,21 @@ def load_samples(spark: SparkSession, folder: str, out_dir: str | None = None) -
     t = tables(spark, folder)
     out = ld.load_samples(t.lab_exports, t.patients)
     if out_dir:
-        loaded = t.samples.join(t.patients.select("patient_id", "national_id"), "patient_id") \
+        runs = single_table(spark, out_dir, "samples", "sample_id")
+        runs.finish()
+        samples = t.samples.unionByName(runs.appended("samples", t.samples.schema))
+        # The table holds dates, so a day counts once however the exports spell it.
+        loaded = samples.join(t.patients.select("patient_id", "national_id"), "patient_id") \
             .select("national_id", F.col("collected_on").cast("string").alias("day"))
-        ids = t.samples.select("sample_id")
-        done = _appended(spark, out_dir, ["sample_id"])
-        if done is not None:
-            ids = ids.unionByName(done)
-        keys = _keyed(spark, out_dir, "sample_id", ["national_id", "day"])
+        # A sample tells whose it is by its patient; without one, only the run's key does.
+        keys = runs.added("samples")
         if keys is not None:
-            loaded = loaded.unionByName(keys)
-        # The table holds dates, so a day counts once however the exports spell it.
-        day = F.coalesce(_date(F.col("collected_on")).cast("string"), F.col("collected_on"))
+            loaded = loaded.unionByName(keys.select(F.col("_national_id").alias("national_id"),
+                                                    F.col("_day").alias("day")))
+        day = F.coalesce(ld.export_date(F.trim("collected_on")).cast("string"), F.col("collected_on"))
         new = ld.only_new(out.withColumn("day", day), loaded, ["national_id", "day"])
-        new = ld.assign_ids(new, ids, "sample_id", ["national_id", "collected_on"])
-        _append_keyed(new, t.samples, out_dir, "sample_id", ["national_id", "day"])
+        new = ld.assign_ids(new, samples, "sample_id", ["national_id", "collected_on"])
+        runs.add({"samples": _as_table(new, t.samples, "national_id", "day")})
     return out
 
 
@@ -113,23 +94,60 @@ def load_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -
     t = tables(spark, folder)
     out = ld.load_reports(t.lab_exports, t.patients, t.samples)
     if out_dir:
-        loaded = t.reports.select("sample_id", "analysis_type", "report_id")
-        done = _appended(spark, out_dir, ["sample_id", "analysis_type", "report_id"])
-        if done is not None:
-            loaded = loaded.unionByName(done)
-        # A sample tells whose a report is; without one, only the kept key does.
+        runs = single_table(spark, out_dir, "reports", "report_id")
+        runs.finish()
+        loaded = t.reports.unionByName(runs.appended("reports", t.reports.schema))
+        # A sample tells whose a report is; without one, only the run's key does.
         key = ["national_id", "analysis_type"]
         new = ld.only_new(out.filter("sample_id IS NOT NULL"),
                           loaded.filter("sample_id IS NOT NULL"), ["sample_id", "analysis_type"])
         loose = out.filter("sample_id IS NULL")
-        keys = _keyed(spark, out_dir, "report_id", [*key, "sample_id"])
+        keys = runs.added("reports")
         if keys is not None:
-            loose = ld.only_new(loose, keys.filter("sample_id IS NULL"), key)
+            loose = ld.only_new(loose, keys.filter("sample_id IS NULL").select(
+                F.col("_national_id").alias("national_id"), "analysis_type"), key)
         new = ld.assign_ids(new.unionByName(loose), loaded, "report_id", [*key, "sample_id"])
-        _append_keyed(new, t.reports, out_dir, "report_id", [*key, "sample_id"])
+        runs.add({"reports": _as_table(new, t.reports, "national_id")})
     return out
 
 
+def warehouse_appends(spark: SparkSession, warehouse: str) -> Appends:
+    """Runs that append to the patients, samples and reports folders of ``warehouse``."""
+    names = ("patients", "samples", "reports")
+    return Appends(spark, os.path.join(warehouse, "_runs"),
+                   {n: os.path.join(warehouse, f"{n}.parquet") for n in names},
+                   {n: f"{n[:-1]}_id" for n in names})
+
+
+def clinical_warehouse_load(spark: SparkSession, folder: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Load patients, samples and reports of the lab exports in one run; return the added reports.
+
+    With ``out_dir`` new rows are appended to the table folders there, and rows that earlier loads
+    appended count as part of the warehouse. All three tables get their rows or none: after
+    a stop the next run first completes what was ready, and returns those reports too.
+    ``warehouse_appends(spark, out_dir).counts()`` tells how many rows each run added.
+    """
+    t = tables(spark, folder)
+    stored = {"patients": t.patients, "samples": t.samples, "reports": t.reports}
+    if out_dir:
+        runs = warehouse_appends(spark, out_dir)
+        runs.finish()
+        stored = {n: d.unionByName(runs.appended(n, d.schema)) for n, d in stored.items()}
+    new = ld.load_warehouse(t.lab_exports, t.addresses, **stored)
+    reports = new.reports
+    columns = [F.col(c) for c in ("patient_id", "sample_id", "report_id", "national_id",
+                                  "collected_on", "analysis_type", "lab")]
+    if out_dir:
+        runs.add({"patients": _as_table(new.patients, t.patients),
+                  "samples": _as_table(new.samples, t.samples),
+                  "reports": _as_table(new.reports, t.reports, "patient_id", "national_id",
+                                       "collected_on")})
+        reports = runs.added("reports", runs.finished).withColumnsRenamed(
+            {"_" + c: c for c in ("patient_id", "national_id", "collected_on")})
+    return reports.select(*columns)
+
+
 def link_findings_to_reports(spark: SparkSession, folder: str,
                              out_dir: str | None = None) -> DataFrame:
     """New variant-report links from lab findings; with ``out_dir`` they are appended."""

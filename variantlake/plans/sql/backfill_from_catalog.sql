@@ -29,7 +29,8 @@ st AS (
     CASE WHEN vcf_id = '.' THEN 'CV_' || CAST(n AS VARCHAR) ELSE vcf_id END AS variant
   FROM idx
 ), staging AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY chrom, pos, ref, alt ORDER BY line_no DESC) AS rk FROM st) WHERE rk = 1
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY chrom, pos, ref, alt ORDER BY line_no DESC) AS rk
+    FROM (SELECT g.* REPLACE (c.cchrom AS chrom) FROM st g, LATERAL (SELECT (SELECT CASE WHEN upper(n) IN ('M','MT','MTDNA','MITO') OR n = '12920' THEN 'MT' WHEN upper(n) IN ('X','Y') THEN upper(n) WHEN n = '23' THEN 'X' WHEN n = '24' THEN 'Y' ELSE n END FROM (SELECT CASE WHEN regexp_replace(regexp_replace(g.chrom, '^\s+|\s+$', '', 'g'), '^(?i)(chr)+', '') = '' THEN NULL WHEN regexp_matches(regexp_replace(regexp_replace(g.chrom, '^\s+|\s+$', '', 'g'), '^(?i)(chr)+', ''), '^(?i)NC_0*([0-9]+)(\.[0-9]+)?$') THEN regexp_extract(regexp_replace(regexp_replace(g.chrom, '^\s+|\s+$', '', 'g'), '^(?i)(chr)+', ''), '^(?i)NC_0*([0-9]+)', 1) ELSE regexp_replace(regexp_replace(regexp_replace(regexp_replace(g.chrom, '^\s+|\s+$', '', 'g'), '^(?i)(chr)+', ''), '(\.0)+$', ''), '^0+([0-9])', '\1') END AS n)) AS cchrom) c)) WHERE rk = 1
 )
 SELECT v.id, coalesce(v.qual, g.qual) AS qual, coalesce(v.filter, g.filter) AS filter,
   coalesce(v.variant_type, g.variant_type) AS variant_type, coalesce(v.clinvar_id, g.variant) AS clinvar_id

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import state_dir
-from ..sources.tables import is_folder, table_path
+from ..sources.tables import file_version, is_folder, table_path
 from ..streaming.lab_exports import ingest_lab_exports
 
 
@@ -17,8 +17,11 @@ def lab_export_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     the next session finds them. The table may be one file or a folder of part files.
     """
     path = table_path(folder, "lab_exports")
-    source, pattern = (path, "*.parquet") if is_folder(spark, path) else (folder, "lab_exports.parquet")
-    table = ingest_lab_exports(spark, source, state_dir(spark), pattern=pattern)
+    if is_folder(spark, path):
+        table = ingest_lab_exports(spark, path, state_dir(spark))
+    else:
+        table = ingest_lab_exports(spark, folder, state_dir(spark), "lab_exports.parquet",
+                                   file_version(spark, path))
     # Export times are stored without a zone; they are read as session-time
     # timestamps (UTC in this package's sessions), keeping every value.
     return table.withColumn("exported_at", F.col("exported_at").cast("timestamp"))

@@ -16,21 +16,43 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def _located(spark: SparkSession, path: str):
+    """``path`` and its file system (local, HDFS or object store)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists on its file system."""
+    hpath, fs = _located(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder of part files rather than one file."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _located(spark, path)
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Length and change time of a file, which differ once it was rewritten."""
+    hpath, fs = _located(spark, path)
+    status = fs.getFileStatus(hpath)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in ``path``; none if it doesn't exist."""
+    hpath, fs = _located(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which other sessions see at once or not at all."""
+    hpath, fs = _located(spark, path)
+    fs.create(hpath, True).close()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``."""
     return spark.read.parquet(table_path(folder, name))

@@ -83,11 +83,16 @@ def start_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoi
 
 
 def ingest_lab_exports(spark: SparkSession, source_dir: str, base: str,
-                       pattern: str = "*.parquet") -> DataFrame:
-    """Run the ingest until all available files are processed; return the table."""
+                       pattern: str = "*.parquet", version: str = "") -> DataFrame:
+    """Run the ingest until all available files are processed; return the table.
+
+    A stream reads each file name once. Where a file is rewritten in place, give its
+    ``version``: with a new one all files are read again, and only new keys are appended.
+    """
     folder = state_folder(base, os.path.join(source_dir, pattern))
     table = os.path.join(folder, "table")
-    query = start_ingest(spark, source_dir, table, os.path.join(folder, "checkpoint"), pattern)
+    progress = os.path.join(folder, f"checkpoint-{version}" if version else "checkpoint")
+    query = start_ingest(spark, source_dir, table, progress, pattern)
     query.awaitTermination()
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     return read_ingested(spark, table, schema).drop(BUCKET)
