@@ -41,15 +41,17 @@ def test_ingest_drops_copies_and_survives_restart(spark, scratch):
 
 def test_ingest_reads_a_rewritten_table_again(spark, scratch):
     # a made-up table of one file, rewritten in place with more rows
-    path = os.path.join(scratch, "lab_exports.parquet")
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    path = os.path.join(folder, "lab_exports.parquet")
     for n in (2, 5, 5):
         rows = [("f1", i, f"N{i}", None) for i in range(n)]
         staging = os.path.join(scratch, f"staging-{uuid.uuid4().hex}")
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(staging)
         part = next(f for f in os.listdir(staging) if f.endswith(".parquet"))
         os.replace(os.path.join(staging, part), path)
-        version = file_version(spark, path)
-        table = ingest_lab_exports(spark, scratch, os.path.join(scratch, "state"), "lab_exports.parquet", version)
+        table = ingest_lab_exports(spark, folder, os.path.join(scratch, "state"),
+                                   "lab_exports.parquet", file_version(spark, path))
         assert table.count() == n
 
 
