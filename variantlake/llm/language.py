@@ -14,6 +14,7 @@ from another language out.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -97,10 +98,11 @@ def fit(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col:
     """
     known = (docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
                          F.col(text_col).alias("text")).filter("lang IS NOT NULL AND text IS NOT NULL"))
-    sizes = known.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("docs"))
-    part = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
-    chosen = (known.join(sizes, known["lang"] == sizes["of"])
-              .filter(part * F.col("docs") < max_docs))
+    # A count per language is all the driver needs; texts are chosen where they are read.
+    sizes = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
+    share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
+    size = F.element_at(F.from_json(F.lit(json.dumps(sizes)), "map<string, bigint>"), F.col("lang"))
+    chosen = known.filter(share * size < max_docs)
     counts = checkpointed(count_grams(chosen))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     most = Window.partitionBy("gram")

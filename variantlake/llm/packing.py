@@ -32,26 +32,42 @@ REMEMBERED_WORDS = 300_000
 ROWS_A_BUCKET = 200_000
 
 
-class _Characters(dict):
-    """What a tokenizer turns each letter into before its model sees it, filled on demand."""
+# Stands for a letter that can't be looked at alone; no tokenizer's letters map to it.
+CONTEXTUAL = "\0"
+
+
+class _Letters(dict):
+    """What a tokenizer turns each letter into before its model sees it, filled on demand.
+
+    A letter that the tokenizer splits off, or joins with a neighbour, is ``CONTEXTUAL``. The
+    neighbours tried are a Latin letter and two Korean ones, which are all that letters compose with.
+    """
 
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
 
+    def _pieces(self, text: str) -> list[str]:
+        text = self.tokenizer.normalizer.normalize_str(text)
+        return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
     def __missing__(self, code: int) -> str:
-        text = self.tokenizer.normalizer.normalize_str(chr(code))
-        self[code] = "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
-        return self[code]
+        alone = "".join(self._pieces(chr(code)))
+        for before in "a\u1100\uac00":
+            first, last = "".join(self._pieces(before)), "".join(self._pieces("a"))
+            if self._pieces(f"{before}{chr(code)}a") != [first + alone + last]:
+                alone = CONTEXTUAL
+        self[code] = alone
+        return alone
 
 
 class WordIds(dict):
     """The token ids of single words as packed 32-bit integers, worked out on demand.
 
-    The tokenizer must split text at white space and between letters and punctuation, and treat each
-    letter alike wherever it stands. Then a word's ids are those of its letters and those of the
-    punctuation that follows, so far fewer different strings need encoding. Words of any other make are
-    encoded whole.
+    The tokenizer must split text at white space and between letters and punctuation. Then the ids of a
+    word are those of its letters and those of the punctuation that follows, so far fewer different
+    strings need encoding. Words of any other make, and words with a letter that the tokenizer
+    doesn't treat alike wherever it stands, are encoded whole.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -59,14 +75,14 @@ class WordIds(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark fills the cores
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.letters = _Characters(self.tokenizer)
+        self.letters = _Letters(self.tokenizer)
         self.parts: dict[str, bytes] = {}
 
-    def _part(self, text: str, letters: bool) -> bytes:
-        key = text.translate(self.letters) if letters else " " + text
+    def _known(self, key: str, text: str | None = None) -> bytes:
+        """The ids of ``text``, or of letters as the model sees them."""
         known = self.parts.get(key)
         if known is None:
-            ids = ([t.id for t in self.tokenizer.model.tokenize(key)] if letters else
+            ids = ([t.id for t in self.tokenizer.model.tokenize(key)] if text is None else
                    self.tokenizer.encode(text, add_special_tokens=False).ids)
             known = self.parts[key] = struct.pack(f"<{len(ids)}I", *ids)
         return known
@@ -74,12 +90,14 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
         stem = text.rstrip(string.punctuation)
-        if not stem.isalpha():
-            ids = self._part(text, False)
+        letters = stem.translate(self.letters) if stem.isalpha() else CONTEXTUAL
+        if CONTEXTUAL in letters:
+            ids = self._known(" " + text, text)
         elif len(stem) == len(text):
-            ids = self._part(stem, True)
+            ids = self._known(letters)
         else:
-            ids = self._part(stem, True) + self._part(text[len(stem):], False)
+            end = text[len(stem):]
+            ids = self._known(letters) + self._known(" " + end, end)
         self[word] = ids
         return ids
 
