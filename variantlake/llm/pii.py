@@ -6,7 +6,7 @@ trees judge each proposal by its format and its surroundings. They
 learn from the proposals that a fixed rule confirms, without seeing the checks themselves,
 and so also recognise a card number with a mistyped digit or an address with an
 odd ending. One threshold per kind is calibrated so that it would find nearly all
-confirmed spans of that kind.
+confirmed spans of that kind, on rows that the trees have not seen wherever those hold any.
 
 Everything is DataFrame functions and Spark ML; no Python runs on the executors.
 """
@@ -102,13 +102,18 @@ def _described(spans: DataFrame) -> DataFrame:
     return spans.select("*", *[c.cast("double").alias(f"f_{k}") for k, c in columns.items()])
 
 
+def _fitted() -> Column:
+    """Whether the trees may learn from a row of the table; the other half sets the thresholds."""
+    return F.pmod(F.xxhash64("row"), F.lit(2)) == 0
+
+
 def _model(described: DataFrame, max_training: int):
     """Trees fitted to about ``max_training`` proposals; None unless some are confirmed, some not."""
     counts = {r[0]: r[1] for r in described.groupBy("confirmed").agg(F.count("*")).collect()}
     if len(counts) < 2:
         return None
     part = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(1 << 20)) / (1 << 20)
-    sample = described.filter(part < max_training / sum(counts.values()))
+    sample = described.filter(_fitted() & (part < 2 * max_training / sum(counts.values())))
     assembled = VectorAssembler(inputCols=[f"f_{k}" for k in FEATURES], outputCol="features")
     label = F.col("confirmed").cast("double").alias("label")
     rows = checkpointed(assembled.transform(sample).select("features", label))
@@ -160,8 +165,11 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     judge = _model(described, max_training)
     if judge:
         judged = judge(described)
+        def limit(score):
+            return F.percentile_approx(score, 1 - recall, 10_000)
+        unseen = F.when(~_fitted(), F.col("score"))
         limits = (judged.filter("confirmed").groupBy("kind")
-                  .agg(F.percentile_approx("score", 1 - recall, 10_000).alias("least")))
+                  .agg(F.coalesce(limit(unseen), limit(F.col("score"))).alias("least")))
         chosen = judged.join(limits, "kind").filter("score >= least AND NOT covered")
     else:
         chosen = described.filter("false")

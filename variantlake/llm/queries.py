@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from ..sources.tables import read_table
-from . import (decontaminate, exact_dedup, language, packing, pii, quality, simhash, suffix_dedup,
-               top_k, warc)
+from . import (decontaminate, exact_dedup, language, packing, pii, quality, secrets, simhash,
+               suffix_dedup, top_k, warc)
 from .common import checkpointed, remainder
 
 
@@ -109,3 +109,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors with the largest inner products for every hundredth vector."""
     vectors = read_table(spark, folder, "embeddings")
     return top_k.top_k(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document; the forest learns from the candidates of half of them."""
+    docs = read_table(spark, folder, "documents")
+    found = checkpointed(secrets.candidates(docs, secrets.common_words(docs)))
+    half = docs.filter(remainder("doc_id", 2) == 0)
+    return secrets.secrets(found, secrets.findings_by_rule(found, half))

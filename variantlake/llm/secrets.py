@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import checkpointed
@@ -24,26 +24,33 @@ from .common import checkpointed
 # A candidate holds a digit, or changes to upper case inside.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9]|[A-Za-z]*[a-z][A-Z])"
                        r"[A-Za-z0-9+/_-]{12,}={0,2}")
+WORD = re.compile(r"(?<![^\W\d_])[a-z]{4,}(?![^\W\d_])")
 FEATURES = ("length", "transition", "changes", "digits", "coverage", "path_rate", "before_rate",
             "after_rate")
 # Findings with average luck that each path or word starts with.
 PRIOR_FINDINGS = 4.0
 
 
-def common_words(docs: DataFrame, most: int = 20_000, text_col: str = "text") -> list[str]:
-    """The ``most`` frequent words of four letters or more, counted over all texts."""
+def common_words(docs: DataFrame, min_share: float = 1e-5, text_col: str = "text") -> list[str]:
+    """Words of four letters or more that make up at least ``min_share`` of all such words.
+
+    At most 1 / ``min_share`` words are common, whatever the corpus holds. Only words of the letters a
+    to z count, since candidates have no others.
+    """
     def count(batches):
         for batch in batches:
             words = Counter()
             for text in batch.column("text"):
-                words.update(re.findall("[a-z]{4,}", (text.as_py() or "").lower()))
+                words.update(WORD.findall((text.as_py() or "").lower()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())],
                 ["word", "n"])
 
-    rows = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "word string, n long")
-    top = rows.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
-    return [r["word"] for r in top.collect()]
+    counts = checkpointed(docs.select(F.col(text_col).alias("text"))
+                          .mapInArrow(count, "word string, n long")
+                          .groupBy("word").agg(F.sum("n").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return sorted(r["word"] for r in counts.filter(F.col("n") >= min_share * total).collect())
 
 
 def _transitions(words: list[str]) -> np.ndarray:
@@ -57,8 +64,13 @@ def _transitions(words: list[str]) -> np.ndarray:
 
 def candidates(docs: DataFrame, dictionary: list[str], id_col: str = "doc_id",
                text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """Every candidate with its place (code points, end excluded), neighbours and features."""
+    """Every candidate with its place (code points, end excluded), neighbours and features.
+
+    Null and empty texts have none; repeated rows have theirs each. A null path is a path of its
+    own. An empty table gives an empty result, and other columns are ignored.
+    """
     known, likely = set(dictionary), _transitions(dictionary)
+    longest = max(map(len, dictionary), default=0)
 
     def covered(value: str) -> float:
         """The part of the characters that lies in common words, the longest taken first."""
@@ -66,7 +78,7 @@ def candidates(docs: DataFrame, dictionary: list[str], id_col: str = "doc_id",
         for run in re.findall("[a-z]{4,}", value.lower()):
             at = 0
             while at <= len(run) - 4:
-                size = next((n for n in range(min(12, len(run) - at), 3, -1)
+                size = next((n for n in range(min(longest, len(run) - at), 3, -1)
                              if run[at:at + n] in known), 0)
                 total += size
                 at += size or 1
@@ -105,6 +117,38 @@ def candidates(docs: DataFrame, dictionary: list[str], id_col: str = "doc_id",
         + ", ".join(f"{f} double" for f in FEATURES[:5])).withColumnRenamed("id", id_col)
 
 
+# A provider's prefix of a key; the name of a secret before an assigned value; any assignment;
+# random-looking text.
+PREFIXED = (r"^(A[KS]IA[A-Z0-9]{16}$|gh[opsur]_|github_pat_|glpat-|[rs]k_(live|test)_|xox[abeprs]-|"
+            r"AIza)")
+NAMED = (r"(?i)(pass(word|wd|phrase)?|pwd|token|secret|credentials?|"
+         r"(api|access|account|auth|client|encryption|private|secret|signing)[_-]?key)"
+         r"[\"']? ?[=:] ?[\"']?$")
+ASSIGNED = r"[=:] ?[\"']?$"
+RANDOM = r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).{20,}$|^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{32,}$"
+
+
+def label_by_rule(value: Column, before: Column) -> Column:
+    """Whether a candidate is a secret, by itself and the text before it; null if doubtful.
+
+    Stands in for findings that people have judged. A key with a provider's prefix or a value assigned
+    to a password, token, secret or key is a secret. Other assigned values and random-looking ones
+    are doubtful; every other candidate is a false alarm.
+    """
+    return (F.when(value.rlike(PREFIXED) | before.rlike(NAMED), True)
+            .when(~(before.rlike(ASSIGNED) | value.rlike(RANDOM)), False))
+
+
+def findings_by_rule(found: DataFrame, docs: DataFrame, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """(id, start, secret) for the candidates of ``docs``, labelled by rule."""
+    places = found.select(id_col, "start", "end").join(docs.select(id_col, F.col(text_col).alias("text")), id_col)
+    start, size = F.col("start").cast("int"), (F.col("end") - F.col("start")).cast("int")
+    before = F.substring("text", F.greatest(start - 23, F.lit(1)), F.least(F.lit(24), start))
+    return places.select(id_col, "start", label_by_rule(F.substring("text", start + 1, size), before)
+                         .alias("secret"))
+
+
 def secrets(found: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
             max_training: int = 50_000) -> DataFrame:
     """Candidates that the forest takes for secrets: (id, start, end, score).

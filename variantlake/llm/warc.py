@@ -55,14 +55,16 @@ def record(record_id: str, url: str | None, payload: bytes, digest: str, refers_
     return head + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict | None:
-    """A trained dictionary, or none where the records are too few or too short for one."""
-    if len(samples) < 16:
-        return None
+def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
+    """A dictionary trained from the records; where they are too few or too short for
+    training, the beginnings of the records themselves, which Zstandard takes as one too."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8)
+        if len(samples) >= 16:
+            return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8)
     except zstandard.ZstdError:
-        return None
+        pass
+    heads = b"".join(s[:512] for s in samples[:16])
+    return zstandard.ZstdCompressionDict(heads, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
 class ArchiveWriter:
@@ -83,10 +85,9 @@ class ArchiveWriter:
 
     def _start(self) -> None:
         words = _dictionary(self.waiting)
-        if words:
-            frame = zstandard.ZstdCompressor(level=9).compress(words.as_bytes())
-            self.out.write(DICTIONARY_MAGIC.to_bytes(4, "little")
-                           + len(frame).to_bytes(4, "little") + frame)
+        frame = zstandard.ZstdCompressor(level=9).compress(words.as_bytes())
+        self.out.write(DICTIONARY_MAGIC.to_bytes(4, "little")
+                       + len(frame).to_bytes(4, "little") + frame)
         self.compressor = zstandard.ZstdCompressor(level=self.level, dict_data=words)
         for data in self.waiting:
             self.out.write(self.compressor.compress(data))
