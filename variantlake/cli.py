@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import argparse
 
-from .plans import (catalog, cohorts, evidence, export, frequency, keys, lab_files, loads, quality,
-                    reviews, streaming, warehouse)
+from .plans import (catalog, cohorts, evidence, export, frequency, keys, lab_files, loads, people,
+                    quality, reviews, streaming, warehouse)
 
 # Queries by name. Each takes (spark, folder) and returns a DataFrame.
 QUERIES = {
@@ -47,6 +47,13 @@ QUERIES = {
     "cohort_allele_frequency_report": reviews.cohort_allele_frequency_report,
     "cohort_vs_study_genes": reviews.cohort_vs_study_genes,
     "rank_mutated_genes": reviews.rank_mutated_genes,
+    "rare_pathogenic_findings": people.rare_pathogenic_findings,
+    "tumor_normal_comparison": people.tumor_normal_comparison,
+    "tumor_mutational_burden": people.tumor_mutational_burden,
+    "survival_by_gene": people.survival_by_gene,
+    "link_lab_rows_to_patients": people.link_lab_rows_to_patients,
+    "consolidate_warehouse": loads.consolidate_warehouse,
+    "pathogenic_finding_alerts": streaming.pathogenic_finding_alerts,
     "flatten_clinical_catalog": catalog.flatten_clinical_catalog,
     "annotate_clinical": catalog.annotate_clinical,
     "annotation_coverage": catalog.annotation_coverage,

@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import consolidate as co
 from ..operators import loads as ld
 from ..sources.appends import Appends, single_table
 from ..sources.tables import path_exists
@@ -159,3 +160,26 @@ def link_findings_to_reports(spark: SparkSession, folder: str,
         ld.append_table(out if done is None else out.join(done, ["id", "report_id"], "left_anti"),
                         out_dir)
     return out
+
+
+def consolidate_warehouse(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Patients and variants stored more than once, and how many rows referred to the removed ones.
+
+    Patients with one national id are one patient, variants with one description one variant;
+    the lowest id stays. With ``out_dir`` new snapshots of all six tables are written there, beside the old
+    ones, in which no reference names a removed row. A stopped run is simply repeated.
+    """
+    t = tables(spark, folder)
+    links = ["variant_reports", "variant_locations", "variant_tumors"]
+    patients = co.duplicate_ids(t.patients, "national_id", "patient_id")
+    variants = co.duplicate_ids(t.variants, "description", "id")
+    if out_dir:
+        snapshots = {
+            "patients": co.merge_rows(t.patients, patients, "patient_id"),
+            "variants": co.merge_rows(t.variants, variants, "id", ["chrom", "pos", "ref", "alt"]),
+            "samples": co.repoint(t.samples, patients, "patient_id"),
+            **{n: co.repoint(t[n], variants, "id").distinct() for n in links}}
+        for name, rows in snapshots.items():
+            rows.write.mode("overwrite").parquet(os.path.join(out_dir, f"{name}.parquet"))
+    return co.moved_rows(patients, [(t.samples, "patient_id")], "patients").union(
+        co.moved_rows(variants, [(t[n], "id") for n in links], "variants"))

@@ -68,15 +68,15 @@ def state_folder(base: str, source: str) -> str:
 
 def start_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                  pattern: str = "*.parquet", available_now: bool = True,
-                 files_per_batch: int | None = None):
+                 files_per_batch: int | None = None, handle=None):
     """Start the stream from the Parquet files of ``source_dir`` matching
-    ``pattern`` into ``table_path``."""
+    ``pattern`` into ``table_path``. ``handle`` takes each batch instead of the plain ingest."""
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source_dir)
-    writer = (stream.writeStream.foreachBatch(upsert_batch(table_path))
+    writer = (stream.writeStream.foreachBatch(handle or upsert_batch(table_path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
