@@ -68,7 +68,7 @@ def suspects(digests: DataFrame, bits: int, owner_bits: int) -> DataFrame:
     sent = digests.select("sender", "hash").mapInArrow(send, exchange.LIST_TYPES)
     answers = sent.groupBy("owner").applyInPandas(exchange.answer, exchange.ANSWER_TYPES)
     id_type = digests.schema["id"].dataType.simpleString()
-    return (digests.groupBy("sender").cogroup(answers.groupBy("to"))
+    return (digests.select("sender", "id", "hash").groupBy("sender").cogroup(answers.groupBy("to"))
             .applyInPandas(mark, f"id {id_type}"))
 
 

@@ -415,11 +415,15 @@ def _spread(runs: DataFrame, bits: int, shift: int, first: int, most: int) -> Da
 
 
 def _splitters(docs: DataFrame, id_col: str, text_col: str, n: int) -> np.ndarray:
-    """Bounds of ``n`` ranges, from the text at one place in each of some thousand documents."""
+    """Bounds of ``n`` ranges, from the text at one place in each of some documents.
+
+    Two documents are drawn for a range, or some thousand if that is more: a few bytes for
+    each block of text, whatever the corpus holds.
+    """
     total = docs.count()
     part = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) / (1 << 20)
     place = F.pmod(F.xxhash64(text_col), F.greatest(F.length(text_col), F.lit(1))) + 1
-    heads = (docs.filter(F.length(text_col) > 0).filter(part < 5000 / max(1, total))
+    heads = (docs.filter(F.length(text_col) > 0).filter(part < max(5000, 2 * n) / max(1, total))
              .select(F.substring(F.col(text_col), place.cast("int"), F.lit(8)).alias("h")).collect())
     values = np.sort(np.array([int.from_bytes(r["h"].encode()[:8].ljust(8, b"\0")) for r in heads],
                               np.uint64))
