@@ -15,8 +15,7 @@ from variantlake.operators import projection as pj
 from variantlake.operators import quality as q
 from variantlake.operators import sites as st
 from variantlake.operators import vcf_export as vx
-from variantlake.operators.joins import (left_join_nullable_keys, left_join_skewed_right,
-                                        left_join_spreading_nulls)
+from variantlake.operators.joins import left_join_skewed_right, left_join_spreading_nulls
 from variantlake.operators.ordering import dense_index, dense_index_by_range, line_buckets
 from variantlake.sources.vcf import parse_vcf
 
@@ -370,12 +369,12 @@ def test_origin_summary_from_counts_equals_row_summary(spark):
     assert set(by_rows) == {"somatica", "germinal", "desconocida"}
 
 
-def test_null_key_bypass_equals_left_join(spark):
+def test_null_key_parts_equal_left_join(spark):
     left = spark.createDataFrame([(1, "a", "x"), (None, "b", "y"), (2, None, "z"), (1, "a", "w")],
                                  "k1 long, k2 string, v string")
     right = spark.createDataFrame([(1, "a", 10), (1, "a", 11), (None, "b", 12), (2, None, 13)],
                                   "k1 long, k2 string, r int")
-    got = left_join_nullable_keys(left, right, ["k1", "k2"])
+    got = left_join_spreading_nulls(left, right, ["k1", "k2"])
     want = left.join(right, ["k1", "k2"], "left")
     assert got.columns == want.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
@@ -393,9 +392,13 @@ def test_spread_null_keys_equals_left_join_in_a_shuffle(spark):
         rows = sorted(map(tuple, got.select("id", "k", "v").collect()), key=str)
         want = sorted(map(tuple, left.join(right, "k", "left").select("id", "k", "v").collect()),
                       key=str)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        held = (got.filter("k is null").select(F.spark_partition_id().alias("p")).distinct().collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert rows == want and len(rows) == 300
+    assert len(held) > 1  # null keys don't all meet in one task
     assert got.columns == ["k", "id", "v"]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,38 +46,22 @@ def left_join_skewed_right(left: DataFrame, right: DataFrame, on: str | list[str
     return out
 
 
-def left_join_nullable_keys(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, on: str | list[str],
+                              spread: int = 1024) -> DataFrame:
     """``left LEFT JOIN right`` where many left rows have a null key part.
 
-    Such rows can never match, but a shuffle would still send every one of
-    them to the single partition that null hashes to. They are passed around
-    the join instead (right columns null), and only rows with a complete key
-    are shuffled. Columns come out as the plain join orders them.
+    The join runs on the keys and a salt: 0 on every right row and on left rows with a complete
+    key, and 1..``spread`` on the others. Null keys still match nothing, but they hash to ``spread``
+    partitions instead of one. ``left`` is read once, so joins can be chained. The salt is a hash of
+    the row's values, not of its position, so a task recomputed after a lost executor sends every row
+    where the first attempt did.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    complete = F.lit(True)
-    for k in keys:
-        complete = complete & F.col(k).isNotNull()
-    joined = left.filter(complete).join(right, keys, "left")
-    extra = [c for c in right.columns if c not in keys]
-    passed = left.filter(~complete).withColumns(
-        {c: F.lit(None).cast(right.schema[c].dataType) for c in extra})
-    return joined.unionByName(passed.select(*joined.columns))
-
-
-def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str,
-                              spread: int = 1024) -> DataFrame:
-    """``left LEFT JOIN right`` on one key column whose left values are often null.
-
-    The join runs on ``(key, salt)``: salt is 0 on every right row and on left
-    rows with a key, and 1..``spread`` on left rows without one. Null keys
-    still match nothing, but they hash to ``spread`` partitions instead of
-    one. ``left`` is read once, so joins can be chained. The salt is a hash of
-    the row's values, not of its position, so a task recomputed after a lost
-    executor sends every row where the first attempt did.
-    """
     salt = "_null_salt"
+    complete = reduce(lambda a, k: a & F.col(k).isNotNull(), keys, F.lit(True))
     spread_ids = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread)) + 1
-    salted = left.withColumn(salt, F.when(F.col(key).isNull(), spread_ids).otherwise(F.lit(0)))
-    return (salted.join(right.withColumn(salt, F.lit(0).cast("bigint")), [key, salt], "left")
-            .drop(salt))
+    salted = left.withColumn(salt, F.when(complete, F.lit(0)).otherwise(spread_ids))
+    # Always 0, but worked out from the row: the optimizer would take a constant out of the join's
+    # keys, and with it the salt out of the shuffle.
+    zero = F.pmod(F.xxhash64(*keys), F.lit(1))
+    return salted.join(right.withColumn(salt, zero), [*keys, salt], "left").drop(salt)
