@@ -1,5 +1,6 @@
 """Loads that stop after any write and run again give the tables of an undisturbed run."""
 
+import datetime
 import os
 
 import pytest
@@ -64,13 +65,12 @@ def test_each_step_builds_on_the_rows_added_before(spark, scratch):
     small_warehouse(spark, scratch, ROWS)
     got = {tuple(r)[3:] + (r.patient_id,): r.sample_id
            for r in loads.clinical_warehouse_load(spark, scratch).collect()}
-    day = __import__("datetime").date
     # A has a sample of 2 January with a panel; it lacks the exome, and a sample without a date.
-    assert set(got) == {("A", day(2020, 1, 2), "exoma", "L2", 2), ("A", None, "panel", "L1", 1),
-                        ("A", None, "exoma", "L2", 1), ("B", day(2021, 5, 6), None, "L3", 3),
+    assert set(got) == {("A", datetime.date(2020, 1, 2), "exoma", "L2", 2), ("A", None, "panel", "L1", 1),
+                        ("A", None, "exoma", "L2", 1), ("B", datetime.date(2021, 5, 6), None, "L3", 3),
                         ("C", None, "panel", "L4", 4)}
-    assert got["A", day(2020, 1, 2), "exoma", "L2", 2] == 10
-    assert all(s > 11 for k, s in got.items() if k[1] != day(2020, 1, 2))
+    assert got["A", datetime.date(2020, 1, 2), "exoma", "L2", 2] == 10
+    assert all(s > 11 for k, s in got.items() if k[1] != datetime.date(2020, 1, 2))
 
 
 def table_rows(spark, out, schema_of):
