@@ -50,6 +50,27 @@ def test_survival_equals_counting_day_by_day(spark):
             assert a is b is None or math.isclose(a, b, abs_tol=1e-12)
 
 
+def test_every_pair_of_genes_splits_all_people(spark):
+    rng = random.Random(5)
+    genes = {f"p{i}": {g for g in "ABCDé" if rng.random() < 0.4} for i in range(40)}
+    genes |= {"q": set(), "r": {"Z"}}  # Z is never seen with another gene
+    tested = spark.createDataFrame([(p,) for p in genes] * 2, "national_id string")
+    mutated = spark.createDataFrame([(p, g) for p, own in genes.items() for g in own] * 2,
+                                    "national_id string, gene string")
+    want = {}
+    names = sorted(set.union(*genes.values()))
+    for a in names:
+        for b in names[names.index(a) + 1:]:
+            n = [sum((a in own, b in own) == k for own in genes.values())
+                 for k in ((True, True), (True, False), (False, True), (False, False))]
+            want[a, b] = (*n, math.log2(n[0] * n[3] / (n[1] * n[2])) if all(n) else None)
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in people.gene_cooccurrence(tested, mutated).collect()}
+    assert set(got) == set(want)
+    for pair, row in want.items():
+        assert got[pair][:4] == row[:4]
+        assert got[pair][4] is row[4] is None or math.isclose(got[pair][4], row[4], abs_tol=1e-12)
+
+
 def test_follow_up_ends_with_death_or_the_last_day(spark):
     samples = spark.createDataFrame(
         [(1, True, D(2020, 1, 1)), (1, True, D(2020, 1, 5)), (2, True, D(2020, 1, 3)), (3, True, None),

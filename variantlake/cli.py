@@ -51,6 +51,7 @@ QUERIES = {
     "tumor_normal_comparison": people.tumor_normal_comparison,
     "tumor_mutational_burden": people.tumor_mutational_burden,
     "survival_by_gene": people.survival_by_gene,
+    "gene_cooccurrence": people.gene_cooccurrence,
     "link_lab_rows_to_patients": people.link_lab_rows_to_patients,
     "consolidate_warehouse": loads.consolidate_warehouse,
     "pathogenic_finding_alerts": streaming.pathogenic_finding_alerts,
