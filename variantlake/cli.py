@@ -52,6 +52,7 @@ QUERIES = {
     "tumor_mutational_burden": people.tumor_mutational_burden,
     "survival_by_gene": people.survival_by_gene,
     "gene_cooccurrence": people.gene_cooccurrence,
+    "mutation_hotspots": people.mutation_hotspots,
     "link_lab_rows_to_patients": people.link_lab_rows_to_patients,
     "consolidate_warehouse": loads.consolidate_warehouse,
     "pathogenic_finding_alerts": streaming.pathogenic_finding_alerts,
@@ -72,6 +73,7 @@ QUERIES = {
     "best_alignment": keys.best_alignment,
     "project_to_genome": keys.project_to_genome,
     "genomic_sites": keys.genomic_sites,
+    "site_transcript_changes": keys.site_transcript_changes,
     "genomic_sort": keys.genomic_sort,
     "filter_exportable": keys.filter_exportable,
     "resolve_sites": keys.resolve_sites,

@@ -14,8 +14,9 @@ from ..operators import service_answers as sa
 from ..operators.ordering import dense_index
 from ..operators.sites import filter_exportable as _filter_exportable
 from ..operators.sites import resolve_sites as _resolve_sites
+from ..operators.transcript_sites import transcript_changes_at
 from ..sources.vcf import CLINICAL_CATALOG, catalog_records
-from .common import complete, tables, variant_sites
+from .common import clinical_records, complete, tables, variant_sites
 
 
 def _descriptions(t) -> DataFrame:
@@ -115,6 +116,13 @@ def genomic_sites(spark: SparkSession, folder: str) -> DataFrame:
     return sites_of_variants(tables(spark, folder))
 
 
+def site_transcript_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Transcript, region and coding change of every substitution in the warehouse or clinical catalogue."""
+    t = tables(spark, folder)
+    sites = sites_of_variants(t).select(*SITE).union(clinical_records(t).select(*SITE))
+    return transcript_changes_at(sites, t.exons)
+
+
 def genomic_sort(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct sites with their 1-based rank in genomic order."""
     t = tables(spark, folder)
