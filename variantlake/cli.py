@@ -53,6 +53,7 @@ QUERIES = {
     "survival_by_gene": people.survival_by_gene,
     "gene_cooccurrence": people.gene_cooccurrence,
     "mutation_hotspots": people.mutation_hotspots,
+    "copy_number_genes": people.copy_number_genes,
     "link_lab_rows_to_patients": people.link_lab_rows_to_patients,
     "consolidate_warehouse": loads.consolidate_warehouse,
     "pathogenic_finding_alerts": streaming.pathogenic_finding_alerts,
@@ -74,6 +75,7 @@ QUERIES = {
     "project_to_genome": keys.project_to_genome,
     "genomic_sites": keys.genomic_sites,
     "site_transcript_changes": keys.site_transcript_changes,
+    "recovered_sites": keys.recovered_sites,
     "genomic_sort": keys.genomic_sort,
     "filter_exportable": keys.filter_exportable,
     "resolve_sites": keys.resolve_sites,

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.descriptions import gene_symbol, protein_change, transcript_change
+from ..functions.descriptions import gene_symbol, protein_change
+from .transcript_sites import named_transcripts
 
 # A residue's number in a protein change: p.Gly12Asp, p.G12D or p.(Gly12Asp) is residue 12.
 RESIDUE = r"^p\.\(?(?:[A-Z][a-z]{2}|[A-Z*])(\d+)"
@@ -24,11 +25,9 @@ def changed_residues(variants: DataFrame) -> DataFrame:
 
 def protein_lengths(variants: DataFrame, exons: DataFrame) -> DataFrame:
     """``gene, residues``: the longest protein among the transcripts that descriptions name for a gene."""
-    named = (variants.select(gene_symbol(F.col("description")).alias("gene"), F.substring_index(
-        transcript_change(F.col("description")), ":", 1).alias("tx_ac")).dropna().distinct())
     coded = exons.groupBy("tx_ac").agg(
         F.floor(F.max(F.col("cds_end") - F.col("cds_start") + 1) / 3).alias("residues"))
-    return named.join(coded, "tx_ac").groupBy("gene").agg(F.max("residues").alias("residues"))
+    return named_transcripts(variants).join(coded, "tx_ac").groupBy("gene").agg(F.max("residues").alias("residues"))
 
 
 def _log_factorial(n: Column) -> Column:

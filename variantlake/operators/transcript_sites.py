@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.contigs import canonical_contig
+from ..functions.descriptions import gene_symbol, transcript_change
 from ..functions.sites import SITE
 from .projection import best_alignment
 
@@ -19,6 +20,12 @@ BIN_BITS = 14  # a bin spans 16,384 bases
 SPLICE_SITE, SPLICE_REGION = 2, 8  # bases into the intron
 
 
+def named_transcripts(variants: DataFrame) -> DataFrame:
+    """``gene, tx_ac``: the transcripts that variant descriptions name for each gene."""
+    return (variants.select(gene_symbol(F.col("description")).alias("gene"), F.substring_index(
+        transcript_change(F.col("description")), ":", 1).alias("tx_ac")).dropna().distinct())
+
+
 def exon_reach(exons: DataFrame) -> DataFrame:
     """Exons of each transcript's preferred alignment with ``lo, hi``, the bases they are nearest to.
 

@@ -12,6 +12,7 @@ from ..functions.text import strip_ws
 from ..operators import projection as pj
 from ..operators import service_answers as sa
 from ..operators.ordering import dense_index
+from ..operators.recovered_sites import recovered_sites as _recovered_sites
 from ..operators.sites import filter_exportable as _filter_exportable
 from ..operators.sites import resolve_sites as _resolve_sites
 from ..operators.transcript_sites import transcript_changes_at
@@ -116,6 +117,12 @@ def genomic_sites(spark: SparkSession, folder: str) -> DataFrame:
     return sites_of_variants(tables(spark, folder))
 
 
+def recovered_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites of variants described by gene and coding change only, through the gene's known transcripts."""
+    t = tables(spark, folder)
+    return _recovered_sites(t.variants, variant_sites(t), t.exons)
+
+
 def site_transcript_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Transcript, region and coding change of every substitution in the warehouse or clinical catalogue."""
     t = tables(spark, folder)
