@@ -187,3 +187,29 @@ def test_alerts_are_raised_once_across_runs(spark, scratch):
             f"{scratch}/exports")
         told = ingest_alerts(spark, f"{scratch}/exports", f"{scratch}/state", exons, pathogenic).collect()
         assert sorted(map(tuple, told)) == [(p, "7", 1005, "A", "G", "Pathogenic") for p in sorted(want)]
+
+
+def test_changes_are_followed_from_sampling_to_sampling(spark):
+    rng = random.Random(9)
+    days = [D(2020, 1, d) for d in range(1, 8)]
+    sampled = {p: sorted(rng.sample(days, n)) for p, n in (("a", 5), ("b", 2), ("c", 1), ("d", 7))}
+    seen = {(p, day, i) for p, ds in sampled.items() for day in ds for i in range(4) if rng.random() < 0.5}
+    changes = {0: "x", 1: "y", 2: "z", 3: "z"}  # two variants are the same change
+    want = set()
+    for p, ds in sampled.items():
+        for change in "xyz" if len(ds) > 1 else "":
+            there = [any((p, day, i) in seen for i, c in changes.items() if c == change) for day in ds]
+            for n, day in enumerate(ds):
+                if there[n]:
+                    status = ("first" if n == 0 else "persisting" if there[n - 1]
+                              else "returned" if any(there[:n]) else "new")
+                    want.add((p, change, day, status))
+                elif n and there[n - 1]:
+                    want.add((p, change, day, "lost"))
+    tested = [(p, day) for p, ds in sampled.items() for day in ds] * 2 + [("a", None)]
+    found = [*seen, *seen, ("a", None, 0)]
+    got = people.follow_changes(
+        spark.createDataFrame(found, "national_id string, collected_on date, id long"),
+        spark.createDataFrame(tested, "national_id string, collected_on date"),
+        spark.createDataFrame(list(changes.items()), "id long, change string")).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want

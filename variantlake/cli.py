@@ -52,6 +52,7 @@ QUERIES = {
     "tumor_mutational_burden": people.tumor_mutational_burden,
     "survival_by_gene": people.survival_by_gene,
     "gene_cooccurrence": people.gene_cooccurrence,
+    "tumor_follow_up": people.tumor_follow_up,
     "mutation_hotspots": people.mutation_hotspots,
     "copy_number_genes": people.copy_number_genes,
     "link_lab_rows_to_patients": people.link_lab_rows_to_patients,
