@@ -38,12 +38,16 @@ def sample_records(obs: DataFrame) -> DataFrame:
 
 
 def write_sample_vcfs(records: DataFrame, path: str) -> None:
-    """Write ``sample_id=<id>`` folders below ``path``, one complete sorted VCF file each."""
-    head = records.select("sample_id").distinct().select(
-        "sample_id", F.lit(0).cast("bigint").alias("record_no"),
-        F.concat(F.lit("\n".join([*GENOTYPE_HEADER, COLUMN_LINE]) + "\tFORMAT\tSAMPLE_"),
-                 F.col("sample_id").cast("string")).alias("line"))
-    body = records.select("sample_id", "record_no",
-                          F.concat_ws("\t", *[F.col(c).cast("string") for c in RECORD]).alias("line"))
-    (body.unionByName(head).repartition("sample_id").sortWithinPartitions("sample_id", "record_no")
+    """Write ``sample_id=<id>`` folders below ``path``, one complete sorted VCF file each.
+
+    A sample's header goes before its first record. Rows are sent by a hash of the sample: Spark takes
+    a repartition by the plain column for done after a join on it, and may still spread such a
+    join's rows over more tasks when it runs, which would give a sample several files.
+    """
+    head = F.concat(F.lit("\n".join([*GENOTYPE_HEADER, COLUMN_LINE]) + "\tFORMAT\tSAMPLE_"),
+                    F.col("sample_id").cast("string"), F.lit("\n"))
+    record = F.concat_ws("\t", *[F.col(c).cast("string") for c in RECORD])
+    (records.select("sample_id", "record_no",
+                    F.concat(F.when(F.col("record_no") == 1, head).otherwise(""), record).alias("line"))
+     .repartition(F.xxhash64("sample_id")).sortWithinPartitions("sample_id", "record_no")
      .select("sample_id", "line").write.mode("overwrite").partitionBy("sample_id").text(path))
