@@ -31,6 +31,30 @@ def test_written_cohorts_and_unknown_rows_make_all_observations(spark, data_root
     assert spark.read.parquet(f"{scratch}/unprojected").count() == unprojected
 
 
+def _exchanged_columns(plan):
+    """The column names of every shuffle in a physical plan."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    found = [names for child in children for names in _exchanged_columns(child)]
+    if plan.nodeName() == "Exchange":
+        found.append({plan.output().apply(i).name() for i in range(plan.output().size())})
+    return found
+
+
+def test_clinical_text_is_not_exchanged_for_every_variant_at_its_site(spark, sf001):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = cohorts.annotated_cohorts(spark, sf001)._jdf.queryExecution().executedPlan()
+        exchanged = _exchanged_columns(plan)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert any("info" in names for names in exchanged)
+    assert not [names for names in exchanged if {"id", "info"} <= names]
+
+
 def test_records_of_a_sample_are_numbered_in_order(spark):
     # Made-up observations in no order: contigs of every kind, ties, missing alleles and odd names.
     rows = [(2, 10, "chrX", 5, "A", "G", "x", 0.1), (2, 9, "23", 5, "A", "G", "x", 0.1),
