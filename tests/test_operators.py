@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from variantlake.functions.sites import canonical_site
 from variantlake.operators import annotate as ann
 from variantlake.operators import catalog_loads as cl
 from variantlake.operators import classify as cls
@@ -81,6 +82,41 @@ def test_annotate_clinical_duplicates_and_missing_sites(spark):
     assert sorted((r["id"], r["clinvar_match"]) for r in out) == [(1, True), (1, True), (2, False)]
 
 
+def _raw_sites(spark):
+    """Variants and catalogue records with odd, repeated and incomplete sites."""
+    obs = canonical_site(spark.createDataFrame(
+        [(1, "chr7", 10, "A", "G"), (1, "07", 10, "A", "G"), (2, None, 10, "A", "G"),
+         (3, "7", None, "A", "G"), (4, "", 10, "A", "G"), (5, "X", 5, "C", ""), (6, "9", 1, "T", "C")],
+        "id long, chrom string, pos long, ref string, alt string"))
+    cat = canonical_site(spark.createDataFrame(
+        [("7", 10, "A", "G", "v1", "X=1"), ("NC_000007.14", 10, "A", "G", "v2", None),
+         (None, 10, "A", "G", "v3", "X=3"), ("7", None, "A", "G", "v4", "X=4"),
+         ("chr", 10, "A", "G", "v5", "X=5"), ("23", 5, "C", "", "v6", "X=6")],
+        "chrom string, pos long, ref string, alt string, vcf_id string, info string"))
+    return obs, cat
+
+
+def _filters_on_contigs(df):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if "Filter" in line and "regexp_replace" in line]
+
+
+def test_annotation_of_odd_repeated_and_missing_sites(spark):
+    out = ann.annotate_clinical(*_raw_sites(spark))
+    assert out.columns == ["chrom", "pos", "ref", "alt", "id", "info", "cat_vcf_id", "clinvar_match"]
+    rows = sorted((tuple(r) for r in out.select("id", "chrom", "cat_vcf_id", "clinvar_match").collect()),
+                  key=str)
+    assert rows == [(1, "7", "v1", True), (1, "7", "v1", True), (1, "7", "v2", False),
+                    (1, "7", "v2", False), (2, None, None, False), (3, None, None, False),
+                    (4, None, None, False), (5, "X", "v6", True), (6, "9", None, False)]
+
+
+def test_annotation_works_out_each_catalogue_contig_once(spark):
+    obs, cat = _raw_sites(spark)
+    known = spark.createDataFrame(obs.collect(), obs.schema)
+    assert _filters_on_contigs(ann.annotate_clinical(known, cat)) == []
+
+
 def test_flag_qc_sites_marks_listed_rows_only(spark):
     obs = spark.createDataFrame([(i, "1", 100 + i, "A", "C") for i in range(1, 5)],
                                 "id long, chrom string, pos long, ref string, alt string")

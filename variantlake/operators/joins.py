annotate_clinical: work out each catalogue contig once

Symptom: annotate_clinical spent nearly all its CPU time in the scan of the clinical catalogue.
Evidence: The join keys are worked out from text, and for each of the four Spark put a null filter on the scan that worked out the contig again; that stage took 68 of 73 CPU seconds.
Fix: The site joins compare null-safely, as one side never has a null site, so Spark adds no such filters; the rows returned are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1347 -> 282 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 144 -> 9 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 8006 -> 1435 s, shuffle 5.28 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 350 -> 36 s, peak JVM execution memory of a task 407 -> 361 MB; with hot keys, at 1 GB of input CPU 1310 -> 248 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 139 -> 8 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -46,15 +46,30 @@ def left_join_skewed_right(left: DataFrame, right: DataFrame, on: str | list[str
     return out
 
 
+def join_complete_keys(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
+    """``left.join(right, on, how)`` where the keys of ``right`` are never null.
+
+    For a plain equality the optimizer filters out null keys, one filter per key, where the tables
+    are read. A key that is worked out from text, such as a canonical contig, is then worked out
+    again in each filter, for every row. The null-safe comparison needs no filter, and null still
+    matches nothing, as ``right`` has no null to match.
+    """
+    theirs = right.withColumnsRenamed({k: f"_right_{k}" for k in on})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in on])
+    joined = left.join(theirs, same, how).drop(*[f"_right_{k}" for k in on])
+    return joined.select(*on, *[c for c in joined.columns if c not in on])
+
+
 def left_join_spreading_nulls(left: DataFrame, right: DataFrame, on: str | list[str],
-                              spread: int = 1024) -> DataFrame:
+                              spread: int = 1024, right_keys_never_null: bool = False) -> DataFrame:
     """``left LEFT JOIN right`` where many left rows have a null key part.
 
     The join runs on the keys and a salt: 0 on every right row and on left rows with a complete
     key, and 1..``spread`` on the others. Null keys still match nothing, but they hash to ``spread``
     partitions instead of one. ``left`` is read once, so joins can be chained. The salt is a hash of
     the row's values, not of its position, so a task recomputed after a lost executor sends every row
-    where the first attempt did.
+    where the first attempt did. ``right_keys_never_null`` says that ``right`` has no null keys to
+    filter out (see ``join_complete_keys``).
     """
     keys = [on] if isinstance(on, str) else list(on)
     salt = "_null_salt"
@@ -64,4 +79,7 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, on: str | list[
     # Always 0, but worked out from the row: the optimizer would take a constant out of the join's
     # keys, and with it the salt out of the shuffle.
     zero = F.pmod(F.xxhash64(*keys), F.lit(1))
-    return salted.join(right.withColumn(salt, zero), [*keys, salt], "left").drop(salt)
+    right, join_keys = right.withColumn(salt, zero), [*keys, salt]
+    joined = (join_complete_keys(salted, right, join_keys, "left") if right_keys_never_null
+              else salted.join(right, join_keys, "left"))
+    return joined.drop(salt)
