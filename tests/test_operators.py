@@ -1,6 +1,7 @@
 """Table operators on small hand-built tables, including odd rows."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -117,6 +118,15 @@ def test_annotation_works_out_each_catalogue_contig_once(spark):
     assert _filters_on_contigs(ann.annotate_clinical(known, cat)) == []
 
 
+def test_info_text_is_not_joined_for_the_match_flag(spark):
+    obs, cat = [spark.createDataFrame(df.collect(), df.schema) for df in _raw_sites(spark)]
+    flags = ann.annotate_clinical(obs, cat).groupBy("chrom").agg(F.max("clinvar_match"))
+    plan = flags._jdf.queryExecution().optimizedPlan().toString()
+    passed_on = [line for line in plan.splitlines()
+                 if "Project" in line and re.search(r"(?<!isnotnull\()info#", line)]
+    assert "Join" in plan and passed_on == []
+
+
 def test_flag_qc_sites_marks_listed_rows_only(spark):
     obs = spark.createDataFrame([(i, "1", 100 + i, "A", "C") for i in range(1, 5)],
                                 "id long, chrom string, pos long, ref string, alt string")
