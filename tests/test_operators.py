@@ -118,6 +118,17 @@ def test_annotation_works_out_each_catalogue_contig_once(spark):
     assert _filters_on_contigs(ann.annotate_clinical(known, cat)) == []
 
 
+def test_coverage_counts_odd_repeated_and_missing_sites(spark):
+    obs, cat = _raw_sites(spark)
+    assert tuple(ann.annotation_coverage(obs, cat).first()) == (7, 3, 2)
+    assert tuple(ann.annotation_coverage(obs, cat.limit(0)).first()) == (7, 3, 0)
+    assert tuple(ann.annotation_coverage(obs.limit(0), cat).first()) == (0, 0, 0)
+
+
+def test_coverage_works_out_each_contig_once(spark):
+    assert _filters_on_contigs(ann.annotation_coverage(*_raw_sites(spark))) == []
+
+
 def test_info_text_is_not_joined_for_the_match_flag(spark):
     obs, cat = [spark.createDataFrame(df.collect(), df.schema) for df in _raw_sites(spark)]
     flags = ann.annotate_clinical(obs, cat).groupBy("chrom").agg(F.max("clinvar_match"))
